@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from dormant.functions.dates import Month, month_index
 from dormant.functions.ids import normalize_member_id as canonical_id
-from dormant.functions.text import parse_yes_no, second_dot_field
+from dormant.functions.text import parse_yes_no as reads_yes, second_dot_field
 from dormant.operators import features as FT
 from dormant.operators.context import PeriodContext
 from dormant.operators.extracts import Extracts, ticket_category as _ticket_category
@@ -271,7 +271,7 @@ def parse_yes_no(spark: SparkSession, source_dir: str) -> DataFrame:
     values = profiles.select(
         F.explode(F.array(*[F.col(c) for c in FT.COMPANY_FLAGS])).alias("raw_value")
     ).distinct()
-    return values.select("raw_value", parse_yes_no("raw_value").alias("is_yes"))
+    return values.select("raw_value", reads_yes("raw_value").alias("is_yes"))
 
 
 def company_count(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 100_000
 # Half-width of the bracket, in fractions of the group size. The sketch's rank
-# error is at most 1/accuracy, so ten times that leaves a wide margin.
+# error is at most 1/accuracy and the interpolation rank (n-1)p differs from
+# np by at most 2/n, so for groups of at least _SMALL_GROUP values this leaves
+# a wide margin.
 _BRACKET = 10.0 / DEFAULT_ACCURACY
+# Groups smaller than this are ranked whole: they fit one task easily.
+_SMALL_GROUP = 200_000
 
 
 class QuantileBracketError(RuntimeError):
@@ -53,8 +57,13 @@ def exact_quantiles(
     With a group's n non-null values sorted as v0..v(n-1), the p-quantile at
     h = (n-1)p is v(floor h) + (h - floor h)(v(ceil h) - v(floor h)). Returns
     one row per group and prob index: ``groups..., pi, n, quantile`` (null
-    when the group has no value).
+    when the group has no value). Meant for a bounded number of groups (the
+    variables, or variables x segments): the per-group brackets are
+    broadcast.
     """
+    if not groups:
+        keyed = df.withColumn("_all", F.lit(0))
+        return exact_quantiles(keyed, ["_all"], value, probs).drop("_all")
     groups = list(groups)
     base = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
     lo_probs = [max(0.0, p - _BRACKET) for p in probs]
@@ -64,13 +73,14 @@ def exact_quantiles(
         F.percentile_approx("_v", lo_probs + hi_probs, DEFAULT_ACCURACY).alias("_q"),
     )
     k = len(probs)
+    small = F.col("n") < _SMALL_GROUP
     prob_rows = F.array(
         *[
             F.struct(
                 F.lit(i).alias("pi"),
                 F.lit(float(p)).alias("p"),
-                F.col("_q")[i].alias("lo_b"),
-                F.col("_q")[k + i].alias("hi_b"),
+                F.when(small, F.lit(float("-inf"))).otherwise(F.col("_q")[i]).alias("lo_b"),
+                F.when(small, F.lit(float("inf"))).otherwise(F.col("_q")[k + i]).alias("hi_b"),
             )
             for i, p in enumerate(probs)
         ]
@@ -104,7 +114,10 @@ def exact_quantiles(
     ok = (F.col("n") == 0) | (
         (F.col("below") <= F.col("_r0")) & (F.col("top") > F.col("_r1")) & F.col("v0").isNotNull()
     )
-    quantile = F.col("v0") + (F.col("_h") - F.col("_r0")) * (F.col("v1") - F.col("v0"))
+    t = F.col("_h") - F.col("_r0")
+    gap = F.col("v1") - F.col("v0")
+    # Interpolate from the nearer end, which keeps the result within the two values.
+    quantile = F.when(t >= 0.5, F.col("v1") - gap * (F.lit(1.0) - t)).otherwise(F.col("v0") + gap * t)
     checked = F.when(
         ok,
         F.when(F.col("_h") == F.col("_r0"), F.col("v0")).otherwise(quantile),
