@@ -139,7 +139,8 @@ def read_files(
     """Read named tables from files, choosing the reader by extension.
 
     ``.csv`` files have a header line; an empty unquoted field is null and a
-    quoted empty field is the empty string. Text stays text: the declared
+    quoted empty field is the empty string, and edge spaces are kept. Text
+    stays text: the declared
     schema is applied without inference. A missing file or any other extension
     is an error.
     """
@@ -159,7 +160,13 @@ def read_files(
                 .option("header", True)
                 .option("mode", "FAILFAST")
                 .option("dateFormat", "yyyy-MM-dd")
+                # Unquoted empty fields are null; a quoted "" is the empty string.
+                # The null marker is set to a control character no field holds,
+                # so the parser's own empty-field rule decides.
+                .option("nullValue", "\u0001")
                 .option("emptyValue", "")
+                .option("ignoreLeadingWhiteSpace", False)
+                .option("ignoreTrailingWhiteSpace", False)
                 .csv(path)
             )
         else:
