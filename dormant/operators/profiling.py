@@ -75,7 +75,7 @@ def score_histogram(scores: DataFrame, cuts: tuple[float, float], bins: int = HI
         F.coalesce("n", F.lit(0)).cast("long").alias("n"),
         F.lit(float(cuts[0])).alias("low_cut"),
         F.lit(float(cuts[1])).alias("high_cut"),
-    )
+    ).orderBy("bin")
 
 
 def _long(df: DataFrame, variables: Sequence[str], with_segment: bool = True) -> DataFrame:
