@@ -8,7 +8,7 @@ value inside the 64-bit range becomes null, and null never joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dormant.functions.text import strip_edges
@@ -20,6 +20,28 @@ _LONG_MIN = -(2**63)
 _LONG_MAX = 2**63 - 1
 
 
+def with_normalized_id(df: DataFrame, column: str = "member_id", out: str | None = None) -> DataFrame:
+    """``df`` with ``out`` (default: ``column`` itself) replaced by the canonical id.
+
+    The same rule as ``normalize_member_id``, written as three projections so
+    that the trimmed text and the parsed number are each computed once per row
+    (the optimizer keeps projections apart rather than repeat costly
+    expressions).
+    """
+    out = out or column
+    text, number = "__id_text", "__id_number"
+    staged = df.withColumn(text, strip_edges(F.col(column)))
+    staged = staged.withColumn(
+        number, F.when(F.col(text).rlike(_DECIMAL_NUMBER), F.col(text).try_cast("decimal(38,18)"))
+    )
+    n = F.col(number)
+    whole = (n == F.floor(n)) & n.between(
+        F.lit(_LONG_MIN).cast("decimal(38,18)"), F.lit(_LONG_MAX).cast("decimal(38,18)")
+    )
+    staged = staged.withColumn(out, F.when(whole, n.cast("decimal(38,0)").cast("long").cast("string")))
+    return staged.drop(text, number)
+
+
 def normalize_member_id(column: str | Column) -> Column:
     """Canonical member id text, or null."""
     raw = F.col(column) if isinstance(column, str) else column

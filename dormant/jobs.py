@@ -161,6 +161,17 @@ def _training(spark: SparkSession, source_dir: str, as_of: dt.date = TRAINING_DA
     return scores, features, model
 
 
+def cached_features(spark: SparkSession, source_dir: str, as_of: dt.date) -> DataFrame:
+    """The feature table of ``as_of``, built once per application and then read from storage."""
+    from dormant.operators.features import FEATURE_SCHEMA
+
+    root = _root(spark, source_dir, "feature_cache")
+    period = Month.of(as_of).period
+    if not path_exists(spark, f"{root}/features/period={period}"):
+        build_and_store_features(_extracts(spark, source_dir, as_of), root)
+    return read_period(spark, root, "features", period, FEATURE_SCHEMA)
+
+
 def _survivors(df: DataFrame) -> DataFrame:
     """Survivor per normalised member, the raw id kept as the first tie-breaker."""
     cols = [c for c in df.columns if c not in ("member_id", "loaded_at", "period")]
@@ -466,8 +477,7 @@ def approx_scaler_bounds(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- scoring --------------------------------------------------------------------
 def fit_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """Scores of the training batch under scalers fitted on that batch."""
-    ex = _extracts(spark, source_dir, TRAINING_DAY)
-    features = build_and_store_features(ex, _root(spark, source_dir, "fit_score"))
+    features = cached_features(spark, source_dir, TRAINING_DAY)
     bounds = fit_bounds(features, DEFAULT_SPEC)
     return score_features(features, ScoreModel("fit", DEFAULT_SPEC, bounds))
 
@@ -498,8 +508,7 @@ def assign_segment(spark: SparkSession, source_dir: str) -> DataFrame:
 def apply_score(spark: SparkSession, source_dir: str) -> DataFrame:
     """The scoring batch scored on the frozen bounds of the training version."""
     model, _ = trained_version(spark, source_dir)
-    ex = _extracts(spark, source_dir, SCORING_DAY)
-    features = build_and_store_features(ex, _root(spark, source_dir, "apply_score"))
+    features = cached_features(spark, source_dir, SCORING_DAY)
     return score_features(features, model)
 
 
@@ -711,12 +720,9 @@ def write_stage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _feature_stage(spark: SparkSession, source_dir: str, days: list[dt.date]) -> str:
-    root = _root(spark, source_dir, "feature_stage")
-    sources = _sources(spark, source_dir)
     for day in days:
-        if not path_exists(spark, f"{root}/features/period={Month.of(day).period}"):
-            build_and_store_features(Extracts(PeriodContext(sources, day)), root)
-    return root
+        cached_features(spark, source_dir, day)
+    return _root(spark, source_dir, "feature_cache")
 
 
 def read_stage(spark: SparkSession, source_dir: str) -> DataFrame:

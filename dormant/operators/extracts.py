@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dormant.functions.dates import Month, load_month, month_index, month_window, ntz
-from dormant.functions.ids import normalize_member_id
+from dormant.functions.ids import with_normalized_id
 from dormant.operators.context import PeriodContext
 from dormant.operators.population import restrict_to_population
 from dormant.sources.tables import month_snapshot
@@ -53,7 +53,7 @@ TICKET_YEARS = 1
 
 def _with_member(df: DataFrame, id_column: str = "member_id") -> DataFrame:
     """Replace the raw id by the normalised one and drop rows whose id does not normalise."""
-    return df.withColumn(id_column, normalize_member_id(id_column)).where(F.col(id_column).isNotNull())
+    return with_normalized_id(df, id_column).where(F.col(id_column).isNotNull())
 
 
 def ticket_group(column: str | Column, groups: Mapping[str, tuple[str, ...]] = TICKET_CATEGORY_GROUPS) -> Column:
@@ -114,20 +114,32 @@ class Extracts:
         self.ctx = ctx
 
     # -- holdings -----------------------------------------------------------
+    @cached_property
+    def held_groups(self) -> DataFrame:
+        """Distinct (load month, row period, member, product group) over the twelve holdings loads.
+
+        One scan serves all three holdings extracts; the distinct runs as a
+        map-side partial aggregate, so repeated rows and a member's many rows
+        collapse before the shuffle.
+        """
+        last = self.ctx.resolved["holdings"]
+        first = last - (HOLDINGS_HISTORY_MONTHS - 1)
+        rows = product_rows(self.ctx, first, last).distinct()
+        return restrict_to_population(rows, self.ctx.keys, normalized=True).persist(StorageLevel.MEMORY_AND_DISK)
+
     @cached_property
     def product_counts(self) -> DataFrame:
         """Distinct product groups held per (row period, member) in the resolved holdings month."""
         month = self.ctx.resolved["holdings"]
-        counted = _count_groups(product_rows(self.ctx, month, month), ["period", "member_id"])
-        return restrict_to_population(counted, self.ctx.keys, normalized=True).select("period", "member_id", "product_count")
+        rows = self.held_groups.where(F.col("load_index") == month.index)
+        return _count_groups(rows, ["period", "member_id"]).select("period", "member_id", "product_count")
 
     @cached_property
     def product_history(self) -> DataFrame:
         """Twelve months of product counts ending at the resolved holdings month."""
-        last = self.ctx.resolved["holdings"]
-        first = last - (HOLDINGS_HISTORY_MONTHS - 1)
-        counted = _count_groups(product_rows(self.ctx, first, last), ["period", "member_id"])
-        return restrict_to_population(counted, self.ctx.keys, normalized=True).select("period", "member_id", "product_count")
+        return _count_groups(self.held_groups, ["period", "member_id"]).select(
+            "period", "member_id", "product_count"
+        )
 
     @cached_property
     def product_counts_per_load(self) -> DataFrame:
@@ -136,10 +148,8 @@ class Extracts:
         Grouping by the load month as well is the same as computing each
         load's extract separately and stacking them by name.
         """
-        last = self.ctx.resolved["holdings"]
-        first = last - (HOLDINGS_HISTORY_MONTHS - 1)
-        counted = _count_groups(product_rows(self.ctx, first, last), ["load_index", "period", "member_id"])
-        return restrict_to_population(counted, self.ctx.keys, normalized=True).select("period", "member_id", "product_count")
+        counted = _count_groups(self.held_groups, ["load_index", "period", "member_id"])
+        return counted.select("period", "member_id", "product_count")
 
     # -- profile ------------------------------------------------------------
     @cached_property

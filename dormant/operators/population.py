@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dormant.functions.dates import Month, month_index, period_of_index
-from dormant.functions.ids import normalize_member_id
+from dormant.functions.ids import normalize_member_id, with_normalized_id
 from dormant.sources.tables import Sources, month_snapshot
 
 # The population: current rows of the core system whose primary status is "Inactive".
@@ -33,7 +33,7 @@ def _qualifying(membership: DataFrame) -> DataFrame:
         & (F.col("source_system") == CORE_SYSTEM)
         & (F.col("status_type") == PRIMARY_STATUS_TYPE)
         & (F.col("status_name") == INACTIVE_STATUS)
-    ).withColumn("member_id", normalize_member_id("member_id")).where(F.col("member_id").isNotNull())
+    ).transform(with_normalized_id).where(F.col("member_id").isNotNull())
 
 
 def inactive_population(sources: Sources, as_of: dt.date) -> DataFrame:

@@ -53,13 +53,17 @@ def extract_raw_snapshot(ex: Extracts, root: str) -> DataFrame:
             fields.append(T.StructField("period", T.StringType()))
         stored = read_period(spark, root, _stage(name), period, T.StructType(fields)).select(*df.columns)
         written[name] = stored
+    for cached in ("population", "keys"):
+        old = ctx.__dict__.pop(cached, None)
+        if old is not None:
+            old.unpersist()
     ctx.__dict__["population"] = written["population"]
-    ctx.__dict__.pop("keys", None)
     for name, stored in written.items():
         if name != "population":
             ex.__dict__[name] = stored
     for name in ("profile_survivors", "demographics_survivors"):
         ex.__dict__.pop(name, None)
+    ex.stored = True
     counts = [
         stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("extract"), F.col("rows").cast("long"))
         for name, stored in written.items()
@@ -71,7 +75,15 @@ def extract_raw_snapshot(ex: Extracts, root: str) -> DataFrame:
 
 
 def build_and_store_features(ex: Extracts, root: str) -> DataFrame:
-    """Build the feature table of P, replace the stored period, and return the stored copy."""
+    """Build the feature table of P, replace the stored period, and return the stored copy.
+
+    Features are always built from stored extracts: if the extracts of this
+    period are not written yet, they are written first, so the feature plan
+    reads eleven small tables instead of re-deriving every extract inside one
+    very large plan.
+    """
+    if not getattr(ex, "stored", False):
+        extract_raw_snapshot(ex, root).collect()
     features = build_feature_table(ex)
     write_period(features, root, FEATURE_STAGE, ex.ctx.period)
     spark = features.sparkSession
