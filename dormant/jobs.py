@@ -22,7 +22,7 @@ from dormant.functions.text import parse_yes_no as reads_yes, second_dot_field
 from dormant.operators import features as FT
 from dormant.operators.context import PeriodContext
 from dormant.operators.extracts import Extracts, ticket_category as _ticket_category
-from dormant.operators.ledger import RUN_SCORE_SCHEMA, new_members as _new_members, read_ledger, run_counts as _run_counts
+from dormant.operators.ledger import RUN_SCORE_SCHEMA, read_ledger, run_counts as _run_counts
 from dormant.operators.population import population_trend as _population_trend
 from dormant.operators.profiling import (
     approx_segment_profile as _approx_segment_profile,
@@ -35,7 +35,6 @@ from dormant.operators.profiling import (
 from dormant.operators.quality import quarantine_invalid_ids as _quarantine
 from dormant.operators.scaling import (
     Bounds,
-    ScalerFitError,
     approx_percentile_bounds,
     check_log_bounds,
     fit_percentile_bounds,
@@ -48,14 +47,11 @@ from dormant.operators.scaling import (
 )
 from dormant.operators.scoring import (
     DEFAULT_SPEC,
-    HIGH,
-    SCORE_COLUMNS,
     ScoreModel,
     assign_segment as _assign_segment,
     fit_bounds,
     fit_priority_cuts as _fit_priority_cuts,
     fit_segment_cuts as _fit_segment_cuts,
-    priority_of,
     score_features,
 )
 from dormant.operators.snapshots import (
@@ -64,7 +60,6 @@ from dormant.operators.snapshots import (
     load_completeness_report as _load_completeness_report,
     partition_counts as _partition_counts,
     resolve_partition as _resolve_partition,
-    resolve_partition_frame,
 )
 from dormant.plans.extract import build_and_store_features, extract_raw_snapshot as _extract_raw_snapshot
 from dormant.plans.inference import (
@@ -72,15 +67,13 @@ from dormant.plans.inference import (
     PRIORITIES_STAGE,
     PRIORITY_SCHEMA,
     RUN_SCORES_STAGE,
-    apply_model,
     backfill_scores as _backfill_scores,
     export_reports as _export_reports,
     monthly_scoring_run as _monthly_scoring_run,
     score_month as _score_month,
 )
-from dormant.plans.outreach import high_segment_features as _high_segment_features, prioritize, ranked, with_priority, with_priority_index
+from dormant.plans.outreach import high_segment_features as _high_segment_features, ranked, with_priority, with_priority_index
 from dormant.plans.training import (
-    SCORES_STAGE,
     characterize,
     fit_score_model as _fit_score_model,
     train_model_version as _train_model_version,
@@ -90,8 +83,8 @@ from dormant.plans.training import (
 )
 from dormant.session import path_exists, source_key, unique_name, work_root
 from dormant.sources.model_store import load_model, registry_view, version_exists
-from dormant.sources.stage import latest_period as _latest_period, read_period, stage_counts, write_period
-from dormant.sources.tables import SCHEMAS, TABLE_NAMES, Sources, load_sources, month_snapshot
+from dormant.sources.stage import latest_period as _latest_period, read_period, stage_counts
+from dormant.sources.tables import TABLE_NAMES, Sources, load_sources, month_snapshot
 from dormant.streaming.counts import partition_count_stream as _partition_count_stream
 from dormant.streaming.counts import population_stream as _population_stream
 
