@@ -682,13 +682,13 @@ def write_raw_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     root = _root(spark, source_dir, "raw_store", unique_name("run"))
     for day in (TRAINING_DAY, SCORING_DAY, SCORING_DAY):
         _extract_raw_snapshot(_extracts(spark, source_dir, day), root).collect()
-    from dormant.plans.extract import EXTRACT_NAMES, RAW_STAGE
+    from dormant.plans.extract import EXTRACT_NAMES, RAW_STAGE, RUN_KEY
 
     parts = []
     for name in EXTRACT_NAMES:
         base = f"{root}/{RAW_STAGE}/{name}"
         df = spark.read.option("basePath", base).parquet(base)
-        parts.append(df.groupBy(F.col("period").cast("string").alias("period")).agg(F.count(F.lit(1)).alias("rows")).select(
+        parts.append(df.groupBy(F.col(RUN_KEY).cast("string").alias("period")).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("extract"), "period", "rows"
         ))
     return reduce(DataFrame.unionByName, parts)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dormant.operators.extracts import Extracts
 from dormant.operators.features import build_feature_table
 from dormant.sources.stage import read_period, write_period
 
 RAW_STAGE = "raw"
+RUN_KEY = "run_period"
 FEATURE_STAGE = "features"
 
 EXTRACT_NAMES = (
@@ -47,11 +47,10 @@ def extract_raw_snapshot(ex: Extracts, root: str) -> DataFrame:
     period = ctx.period
     written = {}
     for name, df in ex.named().items():
-        write_period(df, root, _stage(name), period)
-        fields = list(df.schema.fields)
-        if "period" not in df.columns:
-            fields.append(T.StructField("period", T.StringType()))
-        stored = read_period(spark, root, _stage(name), period, T.StructType(fields)).select(*df.columns)
+        # Extract rows carry their own periods (late loads, history), so the
+        # run's period names the folder and every column is kept.
+        write_period(df, root, _stage(name), period, key=RUN_KEY)
+        stored = read_period(spark, root, _stage(name), period, df.schema, key=RUN_KEY).select(*df.columns)
         written[name] = stored
     for cached in ("population", "keys"):
         old = ctx.__dict__.pop(cached, None)

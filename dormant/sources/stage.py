@@ -29,26 +29,34 @@ def stage_path(root: str, stage: str) -> str:
     return f"{root.rstrip('/')}/{stage}"
 
 
-def period_path(root: str, stage: str, period: str) -> str:
-    return f"{stage_path(root, stage)}/period={period}"
+def period_path(root: str, stage: str, period: str, key: str = "period") -> str:
+    return f"{stage_path(root, stage)}/{key}={period}"
 
 
-def write_period(df: DataFrame, root: str, stage: str, period: str) -> str:
-    """Replace one period of a stage with ``df`` (its ``period`` column, if any, is implied by the folder)."""
-    path = period_path(root, stage, period)
-    out = df.drop("period") if "period" in df.columns else df
+def write_period(df: DataFrame, root: str, stage: str, period: str, key: str = "period") -> str:
+    """Replace one period of a stage with ``df``.
+
+    The folder is named ``<key>=<period>``. With the default key the rows'
+    ``period`` column is implied by the folder and not stored again; tables
+    whose rows carry periods of their own (raw extracts) use another key, such
+    as ``run_period``, and keep every column.
+    """
+    path = period_path(root, stage, period, key)
+    out = df.drop(key) if key in df.columns else df
     out.write.mode("overwrite").parquet(path)
     return path
 
 
-def _schema_with_period(schema: T.StructType) -> T.StructType:
-    fields = [f for f in schema.fields if f.name != "period"]
-    return T.StructType([T.StructField("period", T.StringType(), True), *fields])
+def _schema_with_period(schema: T.StructType, key: str = "period") -> T.StructType:
+    fields = [f for f in schema.fields if f.name != key]
+    return T.StructType([T.StructField(key, T.StringType(), True), *fields])
 
 
-def read_stage_table(spark: SparkSession, root: str, stage: str, schema: T.StructType) -> DataFrame:
-    """All stored periods of a stage; an absent stage reads as empty."""
-    full = _schema_with_period(schema)
+def read_stage_table(
+    spark: SparkSession, root: str, stage: str, schema: T.StructType, key: str = "period"
+) -> DataFrame:
+    """All stored periods of a stage, the folder period as column ``key``; an absent stage reads as empty."""
+    full = _schema_with_period(schema, key)
     base = stage_path(root, stage)
     if not path_exists(spark, base):
         return spark.createDataFrame([], full)
@@ -63,13 +71,16 @@ def read_period(
     period: str,
     schema: T.StructType,
     columns: Sequence[str] | None = None,
+    key: str = "period",
 ) -> DataFrame:
     """One stored period of a stage, optionally projected to ``columns``; an absent period fails."""
-    path = period_path(root, stage, period)
+    path = period_path(root, stage, period, key)
     if not path_exists(spark, path):
         raise MissingPeriodError(f"stage {stage} has no period {period}")
-    body = T.StructType([f for f in schema.fields if f.name != "period"])
-    df = spark.read.schema(body).parquet(path).withColumn("period", F.lit(period))
+    body = T.StructType([f for f in schema.fields if f.name != key])
+    df = spark.read.schema(body).parquet(path)
+    if key in schema.fieldNames():
+        df = df.withColumn(key, F.lit(period))
     names = list(columns) if columns is not None else schema.fieldNames()
     return df.select(*names)
 
