@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from dormant.sources.stage import read_period, write_period
 
 RAW_STAGE = "raw"
 RUN_KEY = "run_period"
+CONCURRENT_WRITES = 4
 FEATURE_STAGE = "features"
 
 EXTRACT_NAMES = (
@@ -45,13 +48,19 @@ def extract_raw_snapshot(ex: Extracts, root: str) -> DataFrame:
     ctx.population  # fails on an empty population
     spark = ctx.population.sparkSession
     period = ctx.period
-    written = {}
-    for name, df in ex.named().items():
+    frames = ex.named()
+
+    def store(item: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
+        name, df = item
         # Extract rows carry their own periods (late loads, history), so the
         # run's period names the folder and every column is kept.
         write_period(df, root, _stage(name), period, key=RUN_KEY)
-        stored = read_period(spark, root, _stage(name), period, df.schema, key=RUN_KEY).select(*df.columns)
-        written[name] = stored
+        return name, read_period(spark, root, _stage(name), period, df.schema, key=RUN_KEY).select(*df.columns)
+
+    # The writes are independent jobs; submitting them together lets the
+    # scheduler overlap small jobs instead of running them one after another.
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        written = dict(pool.map(store, frames.items()))
     for cached in ("population", "keys"):
         old = ctx.__dict__.pop(cached, None)
         if old is not None:
