@@ -636,6 +636,14 @@ def compare_model_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def bounds_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of the scoring month falls outside the bounds of the version trained a month earlier."""
+    from dormant.operators.monitoring import bounds_coverage as coverage
+
+    model, _ = trained_version(spark, source_dir)
+    return coverage(cached_features(spark, source_dir, SCORING_DAY), model)
+
+
 # -- profiles -------------------------------------------------------------------
 def scores_with_features(spark: SparkSession, source_dir: str) -> DataFrame:
     scores, features, _ = _training(spark, source_dir)

@@ -74,3 +74,26 @@ def test_priority_list_is_ordered(spark, sf001):
     rows = jobs.prioritize_high_segment(spark, sf001).collect()
     keys = [(r.priority if r.priority is not None else 9, -(r.priority_index or 0), r.member_id) for r in rows]
     assert keys == sorted(keys)
+
+
+def test_bounds_coverage_matches_a_brute_force_count(spark, sf001):
+    from dormant.operators.monitoring import bounds_coverage
+
+    scores, features, model = jobs._training(spark, sf001)
+    got = {r.variable: r for r in bounds_coverage(features, model).collect()}
+    rows = features.collect()
+    for v in model.spec.variables:
+        if v.scaler not in ("linear", "log", "zero_inflated"):
+            continue
+        raw = [r[v.name] for r in rows]
+        vals = [0 if (x is None and v.null_as_zero) else x for x in raw]
+        vals = [x for x in vals if x is not None and (v.scaler != "zero_inflated" or x > 0)]
+        b = model.bounds[v.name]
+        r = got[v.name]
+        assert r.n == len(vals)
+        if vals and b.lo is not None:
+            assert r.below_share == sum(x < b.lo for x in vals) / len(vals)
+            assert r.above_share == sum(x > b.hi for x in vals) / len(vals)
+            # On its own training batch a percentile bound leaves at most about 5% outside.
+            assert r.below_share <= 0.05 + 1 / len(vals) and r.above_share <= 0.05 + 1 / len(vals)
+        assert r.missing_share == sum(x is None for x in raw) / len(raw)
