@@ -705,12 +705,16 @@ def write_raw_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
 def write_stage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Features, run scores and new members of the scoring date, written twice; counts read back."""
     model, models = trained_version(spark, source_dir)
-    root = _root(spark, source_dir, "stage_store", unique_name("run"))
+    run = unique_name("run")
+    root = _root(spark, source_dir, "stage_store", run)
+    ledger_root = _root(spark, source_dir, "stage_ledger", run)
     sources = _sources(spark, source_dir)
+    seed = cached_features(spark, source_dir, TRAINING_DAY)
+    _score_month(seed, model, _root(spark, source_dir, "stage_seed", run), Month.of(TRAINING_DAY).period, ledger_root)
     for _ in range(2):
         ex = Extracts(PeriodContext(sources, SCORING_DAY))
         features = build_and_store_features(ex, root)
-        _score_month(features, model, root, ex.ctx.period)
+        _score_month(features, model, root, ex.ctx.period, ledger_root)
     from dormant.operators.features import FEATURE_SCHEMA
 
     return stage_counts(

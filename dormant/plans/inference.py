@@ -57,15 +57,21 @@ def _store(df: DataFrame, root: str, stage: str, period: str) -> DataFrame:
     return read_period(df.sparkSession, root, stage, period, T.StructType(fields)).select(*df.columns)
 
 
-def score_month(features: DataFrame, model: ScoreModel, root: str, period: str) -> DataFrame:
-    """Score a period's features and write scores, new members, priorities, counts, then the ledger."""
+def score_month(
+    features: DataFrame, model: ScoreModel, root: str, period: str, ledger_root: str | None = None
+) -> DataFrame:
+    """Score a period's features and write scores, new members, priorities, counts, then the ledger.
+
+    The ledger lives under ``ledger_root`` (by default the run's own root).
+    """
     spark = features.sparkSession
+    ledger_root = ledger_root or root
     scores = _store(apply_model(features, model), root, RUN_SCORES_STAGE, period)
-    ledger = read_ledger(spark, root)
+    ledger = read_ledger(spark, ledger_root)
     fresh = _store(new_members(scores, ledger, period), root, NEW_MEMBERS_STAGE, period)
     _store(prioritize(scores, features, model), root, PRIORITIES_STAGE, period)
     _store(run_counts(scores, fresh, period), root, RUN_COUNTS_STAGE, period)
-    upsert_ledger(fresh, root, period)
+    upsert_ledger(fresh, ledger_root, period)
     return scores
 
 
