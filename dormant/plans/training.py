@@ -10,6 +10,7 @@ run leaves no version behind and can simply be run again.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,8 +107,13 @@ def train_model_version(
     extract_raw_snapshot(ex, staging).collect()
     features = build_and_store_features(ex, staging)
     model, scores = fit_score_model(features, spec, version, staging)
-    characterize(scores, features, model.segment_cuts, staging, ctx.period)
-    cuts, _ = train_priority(scores, features, model, staging, ctx.period)
+    # The segment reports and the priority terciles read the same stored
+    # tables and do not depend on each other: run them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        reports = pool.submit(characterize, scores, features, model.segment_cuts, staging, ctx.period)
+        priority = pool.submit(train_priority, scores, features, model, staging, ctx.period)
+        reports.result()
+        cuts, _ = priority.result()
     model = replace(model, priority_cuts=cuts)
     save_model(spark, models_root, model)
     _rename(spark, staging, final)
