@@ -34,7 +34,7 @@ GROUPS = (
 #: The model is fitted on at most this many labelled rows, and has at most this many features.
 SAMPLE_ROWS, FEATURES = 20_000, 4000
 #: Letters of the word beginnings that serve as features beside whole words.
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (4, 5, 6, 7)
 #: Least log-likelihood ratio between a feature and the label.
 LEAST_RATIO = 12.0
 #: Words a worker remembers.
@@ -142,7 +142,7 @@ def swapped(words: set[str]) -> list[set[str]]:
     ]
 
 
-def fit_toxicity(sample: DataFrame, penalty: float = 1.0, decay: float = 1e-3, steps: int = 400) -> ToxicityModel:
+def fit_toxicity(sample: DataFrame, penalty: float = 1.0, decay: float = 3e-5, steps: int = 400) -> ToxicityModel:
     """Fit the classifier to ``text`` and ``label`` (1: toxic) of a bounded sample.
 
     ``penalty`` weighs the squared score differences between texts and their
