@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dormant.llm.batches import text_slices, texts
-from dormant.llm.tokenizing import LONGEST_WORD, split_words
+from dormant.llm.tokenizing import LONGEST_WORD, WORD_GAP
 
 #: How byte-level tokenizers split a text before merging: contractions, words, numbers, signs, white space.
 PATTERN = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -124,7 +124,7 @@ class BytePairs:
 
     def _encode_plain(self, text: str) -> list[int]:
         # Between a word and the space before the next one is such a cut.
-        first, *later = split_words(text)
+        first, *later = WORD_GAP.split(text)
         ids = self.encode_part(first)
         words = self.words
         for word in later:

@@ -156,8 +156,8 @@ def pack_documents(
 
         def examples() -> Iterator[list[Example]]:
             for batch in text_slices(batches, "text"):
-                ids = [np.append(one, end_id) for one in encoder.encode(texts(batch))]
-                free = [len(one) if text else 0 for one, text in zip(encoder.encode(texts(batch, "prompt")), texts(batch, "prompt"))] if prompt else [0] * len(ids)
+                ids = [np.append(one, end_id) for one in map(encoder.encode, texts(batch))]
+                free = [len(encoder.encode(one)) for one in texts(batch, "prompt")] if prompt else [0] * len(ids)
                 yield [Example(*one) for one in zip(batch.column("doc_id").to_pylist(), ids, [0] * len(ids), free)]
 
         yield from packed(examples(), limits, TaskContext.get().partitionId() << 32)

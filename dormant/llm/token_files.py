@@ -62,7 +62,7 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_path)
         for batch in text_slices(batches, "text"):
-            ids = [np.append(one, end_id).astype("<u4").tobytes() for one in encoder.encode(texts(batch))]
+            ids = [np.append(one, end_id).astype("<u4").tobytes() for one in map(encoder.encode, texts(batch))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(

@@ -16,10 +16,12 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words a worker remembers, and the longest word it remembers.
-MOST_WORDS, LONGEST_WORD = 1_000_000, 40
+MOST_WORDS, LONGEST_WORD = 1_500_000, 40
 
-WIDE_GAP = re.compile(r" (?:\s|$)")
+#: A space before a visible character, where a word ends.
 WORD_GAP = re.compile(r" (?=\S)")
+#: Between a letter or digit and a comma, full stop or line break, and after a single line break, no token goes on.
+SIGN_GAP = re.compile(r"(?<=[^\W_])(?=[.,\n])|(?<=\S\n)(?=[^\W_])")
 
 
 def tokenizer_file(name: str) -> str:
@@ -27,13 +29,31 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def split_words(text: str) -> list[str]:
-    """Cut at each space before a visible character; that space is left out.
+class WideGap(Exception):
+    """A text has white space after a space, so it can't be cut at every space."""
 
-    >>> split_words("a b  c")
-    ['a', 'b ', 'c']
+
+class Words(dict[str, bytes]):
+    """The ids of words; a word is encoded when it is first looked up.
+
+    ``space`` tells whether a space belongs before the words.
     """
-    return WORD_GAP.split(text) if WIDE_GAP.search(text) else text.split(" ")
+
+    def __init__(self, encoder: WordEncoder, space: bool):
+        super().__init__()
+        self.encoder, self.space = encoder, space
+
+    def __missing__(self, word: str) -> bytes:
+        if self.space and not word[:1].strip():
+            raise WideGap
+        first, *later = SIGN_GAP.split(word)
+        if later:
+            ids = self[first] + b"".join([self.encoder.bare[part] for part in later])
+        else:
+            ids = self.encoder.word_ids(word, self.space)
+        if len(word) <= LONGEST_WORD:
+            self[word] = ids
+        return ids
 
 
 class WordEncoder:
@@ -45,37 +65,40 @@ class WordEncoder:
         self.tokenizer.no_padding()
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
-
-    def _ids(self, pieces: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(one.ids, self.dtype).tobytes() for one in encoded]
-
-    def _learn(self, known: dict[str, bytes], words: set[str], lead: str) -> None:
-        new = [word for word in words if word not in known]
-        known.update(zip(new, self._ids([lead + word for word in new])))
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text."""
-        whole = [any(token in text for token in self.special) for text in texts]
-        words = [[] if alone else split_words(text) for text, alone in zip(texts, whole)]
-        self._learn(self.first, {parts[0] for parts in words if parts}, "")
-        self._learn(self.later, set().union(*(parts[1:] for parts in words)), " ")
-        first, later = self.first, self.later
-        found = []
-        for text, parts in zip(texts, words):
-            if parts:
-                found.append(first[parts[0]] + b"".join([later[word] for word in parts[1:]]))
-            else:
-                found += self._ids([text])
-        for known in (first, later):
-            if len(known) > MOST_WORDS:
-                known.clear()
-        for word in [word for parts in words for word in parts if len(word) > LONGEST_WORD]:
-            first.pop(word, None)
-            later.pop(word, None)
-        return [np.frombuffer(ids, self.dtype) for ids in found]
+        self.bare, self.spaced = Words(self, space=False), Words(self, space=True)
+        self.leads = [self._pieces("a")[0][:-1], self._pieces(" a")[0][:-1]]
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer splits a text into before it merges letters."""
+        normalizer = self.tokenizer.normalizer
+        normal = normalizer.normalize_str(text) if normalizer else text
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+
+    def word_ids(self, word: str, space: bool) -> bytes:
+        """The ids of a word, after a space or not."""
+        plain = word.isascii() and word.isalpha() and word.islower()  # stays one piece
+        pieces = [self.leads[space] + word] if plain else self._pieces(" " + word if space else word)
+        merge = self.tokenizer.model.tokenize
+        return np.array([token.id for piece in pieces for token in merge(piece)], self.dtype).tobytes()
+
+    def ids(self, text: str) -> bytes:
+        """The ids that the library gives for ``text``."""
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of a whole text."""
+        if any(token in text for token in self.special):
+            return np.frombuffer(self.ids(text), self.dtype)
+        try:
+            first, *later = text.split(" ")
+            ids = self.bare[first] + b"".join(map(self.spaced.__getitem__, later))
+        except WideGap:
+            first, *later = WORD_GAP.split(text)
+            ids = self.bare[first] + b"".join(map(self.spaced.__getitem__, later))
+        for words in (self.bare, self.spaced):
+            if len(words) > MOST_WORDS:
+                words.clear()
+        return np.frombuffer(ids, self.dtype)
 
 
 @lru_cache(maxsize=2)
