@@ -57,12 +57,13 @@ def unpack_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
-    """``doc_id`` and ``ids`` (little-endian unsigned 32-bit) of each whole text, ``end_id`` last."""
+    """``doc_id`` and ``ids`` (in the encoder's own integer type) of each whole text, ``end_id`` last."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_path)
         for batch in text_slices(batches, "text"):
-            ids = [np.append(one, end_id).astype("<u4").tobytes() for one in map(encoder.encode, texts(batch))]
+            end = np.array([end_id], encoder.dtype).tobytes()
+            ids = [one.tobytes() + end for one in map(encoder.encode, texts(batch))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
@@ -70,13 +71,13 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     )
 
 
-def count_tokens(tokens: DataFrame) -> DataFrame:
+def count_tokens(tokens: DataFrame, kind: np.dtype) -> DataFrame:
     """``token_id`` and its number of uses; each task sums its own before the shuffle."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in text_slices(batches, "ids"):
-            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4")
+            ids = np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind)
             found = np.bincount(ids, minlength=len(total))
             found[: len(total)] += total
             total = found
@@ -96,9 +97,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     ``doc_id`` and ``text`` are read, so further columns don't matter.
     """
     spark = docs.sparkSession
+    kind = word_encoder(tokenizer_path).dtype
     tokens = stored(tokenized(docs, tokenizer_path, end_id), "tokens")
     # One row per vocabulary entry, so the driver can hold them at any corpus size.
-    by_use = [row.token_id for row in count_tokens(tokens).orderBy(F.desc("uses"), "token_id").collect()]
+    by_use = [row.token_id for row in count_tokens(tokens, kind).orderBy(F.desc("uses"), "token_id").collect()]
     spark.createDataFrame(list(enumerate(by_use)), "rank int, token_id int").coalesce(1).write.parquet(f"{path}/ranks")
     rank_of = np.zeros(max(by_use, default=0) + 1, "<u4")
     rank_of[by_use] = np.arange(len(by_use))
@@ -108,7 +110,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         for batch in text_slices(batches, "ids"):
             rows = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), batch.column("ids").to_pylist()):
-                ranks = rank_of[np.frombuffer(ids, "<u4")]
+                ranks = rank_of[np.frombuffer(ids, kind)]
                 rows.append((shard, start, doc_id, len(ranks), *pack_ranks(ranks)))
                 start += len(ranks)
             yield pa.RecordBatch.from_arrays(
@@ -119,7 +121,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         tokens.repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id", "ids")
         .mapInArrow(pack, "shard int, shard_start long, doc_id long, n_tokens long, control binary, data binary")
-        .write.option("compression", "none")
+        .write.option("compression", "zstd")
         .parquet(f"{path}/tokens")
     )
 
