@@ -191,7 +191,7 @@ def page_texts(pages: DataFrame) -> DataFrame:
     kept = F.filter(F.arrays_zip("paths", "texts"), lambda block: ~F.array_contains(minor, block["paths"]))
     text = F.array_join(F.transform(kept, lambda block: block["texts"]), "\n")
     return (
-        read.join(minor_branches(read), "host", "left")
+        read.join(stored(minor_branches(read), "minor_branches"), "host", "left")
         .select("page_id", "url", text.alias("text"))
         .withColumn("n_chars", F.char_length("text").cast("long"))
     )
