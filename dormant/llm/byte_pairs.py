@@ -27,7 +27,10 @@ from dormant.llm.tokenizing import LONGEST_WORD, WORD_GAP
 #: How byte-level tokenizers split a text before merging: contractions, words, numbers, signs, white space.
 PATTERN = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: Fragments and words that a worker remembers.
-MOST_HELD = 600_000
+MOST_HELD = 1_000_000
+#: Fragments up to this length are merged by looking through all neighbours.
+SHORT = 24
+NO_MERGE = (1 << 60, -1)
 
 
 def byte_letters() -> dict[str, int]:
@@ -59,16 +62,30 @@ class BytePairs:
         for rank, merge in enumerate(file["model"]["merges"]):
             left, right = (bytes(letters[x] for x in part) for part in (merge.split(" ") if isinstance(merge, str) else merge))
             self.merges[self.ids[left], self.ids[right]] = (rank, self.ids[left + right])
-        self.inside = np.zeros((256, 256), bool)
-        for token in self.ids:
-            self.inside[list(token[:-1]), list(token[1:])] = True
+        self.letters = [self.ids[bytes([byte])] for byte in range(256)]
+        self.inside = {pair for token in self.ids for pair in zip(token, token[1:])}
         self.special_text = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or r"(?!)")
         self.words: dict[str, list[int]] = {}
         self.fragments: dict[bytes, list[int]] = {}
 
     def merge(self, fragment: bytes) -> list[int]:
         """Join neighbours by the earliest merge, leftmost first, until none is left."""
-        ids: list[int | None] = [self.ids[bytes([byte])] for byte in fragment]
+        if len(fragment) > SHORT:
+            return self.merge_long(fragment)
+        ids = [self.letters[byte] for byte in fragment]
+        merges = self.merges
+        while len(ids) > 1:
+            found = [merges.get(pair, NO_MERGE) for pair in zip(ids, ids[1:])]
+            best = min(found)
+            if best is NO_MERGE:
+                break
+            place = found.index(best)
+            ids[place : place + 2] = [best[1]]
+        return ids
+
+    def merge_long(self, fragment: bytes) -> list[int]:
+        """The same with a queue of merges, for fragments that are too long to look through again and again."""
+        ids: list[int | None] = [self.letters[byte] for byte in fragment]
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         queue: list[tuple[int, int, int, int, int]] = []
 
@@ -95,8 +112,8 @@ class BytePairs:
         """Fragments between pairs of bytes that occur inside no token."""
         if len(raw) < 2:
             return [raw]
-        letters = np.frombuffer(raw, np.uint8)
-        cuts = [0, *(np.flatnonzero(~self.inside[letters[:-1], letters[1:]]) + 1).tolist(), len(raw)]
+        inside = self.inside
+        cuts = [0, *(place for place, pair in enumerate(zip(raw, raw[1:]), 1) if pair not in inside), len(raw)]
         return [raw[start:end] for start, end in zip(cuts, cuts[1:])]
 
     def encode_part(self, part: str) -> list[int]:
