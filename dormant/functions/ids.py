@@ -20,6 +20,21 @@ _LONG_MIN = -(2**63)
 _LONG_MAX = 2**63 - 1
 
 
+def _is_whole(text: Column) -> Column:
+    """Whether the decimal number that ``text`` writes is a whole one, judged by its digits.
+
+    Digits alone are. Otherwise the exponent has to move the point past the
+    last digit that isn't zero.
+    """
+    digits = F.regexp_replace(text, r"[eE].*$|[+.-]", "")
+    fraction = F.length(F.regexp_extract(text, r"\.([0-9]*)", 1))
+    exponent = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1)
+    moved = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
+    last = F.length(F.regexp_replace(digits, "0+$", ""))
+    shifted = (last == 0) | (moved - fraction + F.length(digits) - last >= 0)
+    return F.when(text.rlike("^[0-9]+$"), True).otherwise(shifted)
+
+
 def with_normalized_id(df: DataFrame, column: str = "member_id", out: str | None = None) -> DataFrame:
     """``df`` with ``out`` (default: ``column`` itself) replaced by the canonical id.
 
@@ -32,10 +47,11 @@ def with_normalized_id(df: DataFrame, column: str = "member_id", out: str | None
     text, number = "__id_text", "__id_number"
     staged = df.withColumn(text, strip_edges(F.col(column)))
     staged = staged.withColumn(
-        number, F.when(F.col(text).rlike(_DECIMAL_NUMBER), F.col(text).try_cast("decimal(38,18)"))
+        number,
+        F.when(F.col(text).rlike(_DECIMAL_NUMBER) & _is_whole(F.col(text)), F.col(text).try_cast("decimal(38,18)")),
     )
     n = F.col(number)
-    whole = (n == F.floor(n)) & n.between(
+    whole = n.between(
         F.lit(_LONG_MIN).cast("decimal(38,18)"), F.lit(_LONG_MAX).cast("decimal(38,18)")
     )
     staged = staged.withColumn(out, F.when(whole, n.cast("decimal(38,0)").cast("long").cast("string")))
@@ -46,10 +62,9 @@ def normalize_member_id(column: str | Column) -> Column:
     """Canonical member id text, or null."""
     raw = F.col(column) if isinstance(column, str) else column
     text = strip_edges(raw)
-    # 20 integer digits cover the 64-bit range; 18 fraction digits tell a
-    # whole value from a fractional one.
-    number = F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("decimal(38,18)"))
-    whole = (number == F.floor(number)) & number.between(
+    # 20 integer digits cover the 64-bit range.
+    number = F.when(text.rlike(_DECIMAL_NUMBER) & _is_whole(text), text.try_cast("decimal(38,18)"))
+    whole = number.between(
         F.lit(_LONG_MIN).cast("decimal(38,18)"), F.lit(_LONG_MAX).cast("decimal(38,18)")
     )
     return F.when(whole, number.cast("decimal(38,0)").cast("long").cast("string"))

@@ -22,7 +22,7 @@ from dormant.functions.text import parse_yes_no as reads_yes, second_dot_field
 from dormant.operators import features as FT
 from dormant.operators.context import PeriodContext
 from dormant.operators.extracts import Extracts, ticket_category as _ticket_category
-from dormant.operators.ledger import RUN_SCORE_SCHEMA, read_ledger, run_counts as _run_counts
+from dormant.operators.ledger import LEDGER_STAGE, RUN_SCORE_SCHEMA, read_ledger, run_counts as _run_counts
 from dormant.operators.population import population_trend as _population_trend
 from dormant.operators.profiling import (
     approx_segment_profile as _approx_segment_profile,
@@ -70,6 +70,7 @@ from dormant.plans.inference import (
     backfill_scores as _backfill_scores,
     export_reports as _export_reports,
     monthly_scoring_run as _monthly_scoring_run,
+    ranked_priorities,
     score_month as _score_month,
 )
 from dormant.plans.outreach import high_segment_features as _high_segment_features, ranked, with_priority, with_priority_index
@@ -83,7 +84,7 @@ from dormant.plans.training import (
 )
 from dormant.session import path_exists, source_key, unique_name, work_root
 from dormant.sources.model_store import load_model, registry_view, version_exists
-from dormant.sources.stage import latest_period as _latest_period, read_period, stage_counts
+from dormant.sources.stage import latest_period as _latest_period, period_path, read_period, stage_counts
 from dormant.sources.tables import TABLE_NAMES, Sources, load_sources, month_snapshot
 from dormant.streaming.counts import partition_count_stream as _partition_count_stream
 from dormant.streaming.counts import population_stream as _population_stream
@@ -126,15 +127,19 @@ def _run_root(spark: SparkSession, source_dir: str, version: str, *parts: str) -
 
 
 def _ran(spark: SparkSession, run_root: str, period: str) -> bool:
-    return path_exists(spark, f"{run_root}/{RUN_SCORES_STAGE}/period={period}")
+    """Whether a period's run is complete: its ledger rows, written last, have been committed."""
+    return path_exists(spark, f"{period_path(run_root, LEDGER_STAGE, period)}/_SUCCESS")
 
 
 def scored_month(
     spark: SparkSession, source_dir: str, as_of: dt.date, train_as_of: dt.date = TRAINING_DAY, seed: dt.date | None = TRAINING_DAY
 ) -> tuple[DataFrame, str, ScoreModel]:
-    """Run the monthly job at ``as_of`` on the version trained at ``train_as_of``, the ledger first seeded at ``seed``."""
+    """Run the monthly job at ``as_of`` on the version trained at ``train_as_of``, the ledger first seeded at ``seed``.
+
+    Runs without a seed have folders of their own, so they leave the seeded ledger as it is.
+    """
     model, models = trained_version(spark, source_dir, train_as_of)
-    run_root = _run_root(spark, source_dir, model.version)
+    run_root = _run_root(spark, source_dir, model.version, "seeded" if seed else f"alone-{as_of:%Y%m}")
     sources = _sources(spark, source_dir)
     if seed is not None and seed < as_of and not _ran(spark, run_root, Month.of(seed).period):
         _monthly_scoring_run(spark, sources, seed, model.version, models, run_root)
@@ -160,7 +165,7 @@ def cached_features(spark: SparkSession, source_dir: str, as_of: dt.date) -> Dat
 
     root = _root(spark, source_dir, "feature_cache")
     period = Month.of(as_of).period
-    if not path_exists(spark, f"{root}/features/period={period}"):
+    if not path_exists(spark, f"{root}/features/period={period}/_SUCCESS"):
         build_and_store_features(_extracts(spark, source_dir, as_of), root)
     return read_period(spark, root, "features", period, FEATURE_SCHEMA)
 
@@ -558,8 +563,7 @@ def score_month(spark: SparkSession, source_dir: str) -> DataFrame:
 def monthly_scoring_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """The full monthly run at the scoring date (idempotent: rerunning replaces the month)."""
     model, models = trained_version(spark, source_dir)
-    run_root = _run_root(spark, source_dir, model.version)
-    scored_month(spark, source_dir, TRAINING_DAY, seed=None)
+    _, run_root, _ = scored_month(spark, source_dir, TRAINING_DAY)
     return _monthly_scoring_run(spark, _sources(spark, source_dir), SCORING_DAY, model.version, models, run_root)
 
 
@@ -598,8 +602,7 @@ def high_segment_features(spark: SparkSession, source_dir: str) -> DataFrame:
 def upsert_ledger(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ledger after the scoring month was run twice on a ledger seeded at the training date."""
     model, models = trained_version(spark, source_dir)
-    run_root = _run_root(spark, source_dir, model.version)
-    scored_month(spark, source_dir, SCORING_DAY)
+    _, run_root, _ = scored_month(spark, source_dir, SCORING_DAY)
     _monthly_scoring_run(spark, _sources(spark, source_dir), SCORING_DAY, model.version, models, run_root)
     return read_ledger(spark, run_root)
 
@@ -761,7 +764,7 @@ def export_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     rep = read_period(spark, tpath, "segment_profile", train_period, rep_schema).drop("period")
     reports = {
-        "priorities": read_period(spark, run_root, PRIORITIES_STAGE, period, PRIORITY_SCHEMA).drop("period"),
+        "priorities": ranked_priorities(spark, run_root, period).drop("period"),
         "new_members": read_period(spark, run_root, NEW_MEMBERS_STAGE, period, RUN_SCORE_SCHEMA),
         "segment_profile": rep,
         "segment_profile_wide": _segment_profile_wide(rep),

@@ -26,7 +26,7 @@ from dormant.operators.ledger import (
     run_counts,
     upsert_ledger,
 )
-from dormant.operators.scoring import ScoreModel, assign_segment, score_features
+from dormant.operators.scoring import ScoreModel, assign_segment, outreach_order, score_features
 from dormant.plans.extract import build_and_store_features, extract_raw_snapshot
 from dormant.plans.outreach import PRIORITY_COLUMNS, prioritize
 from dormant.session import path_exists
@@ -57,24 +57,39 @@ def _store(df: DataFrame, root: str, stage: str, period: str) -> DataFrame:
     return read_period(df.sparkSession, root, stage, period, T.StructType(fields)).select(*df.columns)
 
 
-def score_month(
-    features: DataFrame, model: ScoreModel, root: str, period: str, ledger_root: str | None = None
-) -> DataFrame:
-    """Score a period's features and write scores, new members, priorities, counts, then the ledger.
+def store_run(
+    features: DataFrame, model: ScoreModel, root: str, period: str, ledger_root: str
+) -> tuple[DataFrame, DataFrame]:
+    """Score a period's features and write scores, new members, priorities and counts.
 
-    The ledger lives under ``ledger_root`` (by default the run's own root).
+    Returns the stored scores and new members; the ledger is read, not written.
     """
     spark = features.sparkSession
-    ledger_root = ledger_root or root
     scores = _store(apply_model(features, model), root, RUN_SCORES_STAGE, period)
     ledger = read_ledger(spark, ledger_root)
     fresh = _store(new_members(scores, ledger, period), root, NEW_MEMBERS_STAGE, period)
     _store(prioritize(scores, features, model), root, PRIORITIES_STAGE, period)
     _store(run_counts(scores, fresh, period), root, RUN_COUNTS_STAGE, period)
-    upsert_ledger(fresh, ledger_root, period)
+    return scores, fresh
+
+
+def score_month(
+    features: DataFrame, model: ScoreModel, root: str, period: str, ledger_root: str | None = None
+) -> DataFrame:
+    """Score a period's features and write every output of the run, the ledger last.
+
+    The ledger lives under ``ledger_root`` (by default the run's own root).
+    """
+    scores, fresh = store_run(features, model, root, period, ledger_root or root)
+    upsert_ledger(fresh, ledger_root or root, period)
     return scores
 
 
+def ranked_priorities(spark: SparkSession, root: str, period: str) -> DataFrame:
+    """A run's stored priority list in the order in which members are contacted."""
+    return read_period(spark, root, PRIORITIES_STAGE, period, PRIORITY_SCHEMA).orderBy(*outreach_order())
+
+
 def export_reports(
     reports: Mapping[str, DataFrame],
     out_root: str,
@@ -105,10 +120,6 @@ def export_reports(
     return out
 
 
-def stored_run(spark: SparkSession, root: str, stage: str, period: str, schema: T.StructType) -> DataFrame:
-    return read_period(spark, root, stage, period, schema)
-
-
 def monthly_scoring_run(
     spark: SparkSession,
     sources: Sources,
@@ -116,18 +127,24 @@ def monthly_scoring_run(
     version: str,
     models_root: str,
     run_root: str,
+    share_root: str | None = None,
 ) -> DataFrame:
-    """Sources to one month's scores on a frozen version, with every stage, ledger and report written."""
+    """Sources to one month's scores on a frozen version, with every stage, report and the ledger written.
+
+    With ``share_root`` the reports are also written there. The ledger comes
+    last, so an interrupted run is repeated with the same new members.
+    """
     model = load_model(spark, models_root, version)
     ctx = PeriodContext(sources, as_of)
     ex = Extracts(ctx)
     extract_raw_snapshot(ex, run_root).collect()
     features = build_and_store_features(ex, run_root)
-    scores = score_month(features, model, run_root, ctx.period)
-    priorities = read_period(spark, run_root, PRIORITIES_STAGE, ctx.period, _priority_schema())
-    fresh = read_period(spark, run_root, NEW_MEMBERS_STAGE, ctx.period, RUN_SCORE_SCHEMA)
+    scores, fresh = store_run(features, model, run_root, ctx.period, run_root)
+    priorities = ranked_priorities(spark, run_root, ctx.period)
     counts = read_period(spark, run_root, RUN_COUNTS_STAGE, ctx.period, RUN_COUNT_SCHEMA)
-    export_reports({"priorities": priorities, "new_members": fresh, "run_counts": counts}, run_root, ctx.period)
+    reports = {"priorities": priorities, "new_members": fresh, "run_counts": counts}
+    export_reports(reports, run_root, ctx.period, share_root)
+    upsert_ledger(fresh, run_root, ctx.period)
     ctx.release()
     return scores
 
@@ -168,15 +185,18 @@ def backfill_scores(
 ) -> DataFrame:
     """Score months in ascending order into one ledger, resuming after the last completed month.
 
-    A month is marked complete only after its ledger upsert; a restarted
-    backfill skips marked months, so it never scores a month twice and
-    reruns leave the ledger unchanged.
+    A month is marked complete only after its ledger upsert, and a restarted
+    backfill skips the marked months at its start. Every month after one that
+    has to run is run again: a member who is new in the earlier month isn't
+    new in the later one any more.
     """
     days = sorted(as_date(d) for d in as_ofs)
+    resumed = True
     for day in days:
         period = Month.of(day).period
         marker = f"{run_root.rstrip('/')}/{PROGRESS_STAGE}/period={period}"
-        if path_exists(spark, marker):
+        resumed = resumed and path_exists(spark, f"{marker}/_SUCCESS")
+        if resumed:
             continue
         monthly_scoring_run(spark, sources, day, version, models_root, run_root)
         spark.createDataFrame([(period,)], "done string").write.mode("overwrite").parquet(marker)

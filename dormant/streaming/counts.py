@@ -21,13 +21,17 @@ from dormant.operators.population import CORE_SYSTEM, INACTIVE_STATUS, PRIMARY_S
 from dormant.sources.tables import SCHEMAS, SCORED_SOURCES
 
 
-def table_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1) -> DataFrame:
-    """A stream of one table's Parquet files in ``folder`` (files named ``<table>*.parquet``)."""
+#: Keeps state on disk, where it may outgrow an executor's memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+
+
+def table_stream(spark: SparkSession, folder: str, table: str, files_per_trigger: int = 1000) -> DataFrame:
+    """A stream of one table's Parquet files: ``<table>*.parquet`` in ``folder``, or the part files of such folders."""
     return (
         spark.readStream.schema(SCHEMAS[table])
-        .option("pathGlobFilter", f"{table}*.parquet")
         .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{table}*.parquet")
     )
 
 
@@ -40,6 +44,9 @@ def _publish(output: str):
 
 def _run(counts: DataFrame, state_root: str, name: str) -> str:
     output = f"{state_root.rstrip('/')}/{name}"
+    conf = counts.sparkSession.conf
+    before = conf.get(STATE_STORE_SETTING, None)
+    conf.set(STATE_STORE_SETTING, STATE_STORE)
     query = (
         counts.writeStream.outputMode("complete")
         .foreachBatch(_publish(output))
@@ -47,7 +54,10 @@ def _run(counts: DataFrame, state_root: str, name: str) -> str:
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    finally:
+        conf.set(STATE_STORE_SETTING, before) if before else conf.unset(STATE_STORE_SETTING)
     return output
 
 
