@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -46,7 +47,7 @@ class Words(dict[str, bytes]):
     def __missing__(self, word: str) -> bytes:
         if self.space and not word[:1].strip():
             raise WideGap
-        first, *later = SIGN_GAP.split(word)
+        first, *later = [word] if word.isalpha() else SIGN_GAP.split(word)
         if later:
             ids = self[first] + b"".join([self.encoder.bare[part] for part in later])
         else:
@@ -66,7 +67,10 @@ class WordEncoder:
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.bare, self.spaced = Words(self, space=False), Words(self, space=True)
+        self.merge = self.tokenizer.model.tokenize
         self.leads = [self._pieces("a")[0][:-1], self._pieces(" a")[0][:-1]]
+        #: Whether capitals stay as they are, in one piece with small letters.
+        self.keeps_capitals = self._pieces("aBCd") == [self.leads[0] + "aBCd"]
 
     def _pieces(self, text: str) -> list[str]:
         """What the tokenizer splits a text into before it merges letters."""
@@ -76,10 +80,9 @@ class WordEncoder:
 
     def word_ids(self, word: str, space: bool) -> bytes:
         """The ids of a word, after a space or not."""
-        plain = word.isascii() and word.isalpha() and word.islower()  # stays one piece
+        plain = word.isascii() and word.isalpha() and (self.keeps_capitals or word.islower())  # stays one piece
         pieces = [self.leads[space] + word] if plain else self._pieces(" " + word if space else word)
-        merge = self.tokenizer.model.tokenize
-        return np.array([token.id for piece in pieces for token in merge(piece)], self.dtype).tobytes()
+        return array(self.dtype.char, [token.id for piece in pieces for token in self.merge(piece)]).tobytes()
 
     def ids(self, text: str) -> bytes:
         """The ids that the library gives for ``text``."""
