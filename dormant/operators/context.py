@@ -37,6 +37,7 @@ class PeriodContext:
         self.month = Month.of(as_of_date)
         self.threshold = threshold
         self.max_steps_back = max_steps_back
+        self._resolved: dict[str, Month] = {}
 
     @property
     def period(self) -> str:
@@ -53,12 +54,22 @@ class PeriodContext:
         """Distinct (period, member) of the population."""
         return population_keys(self.population).persist(StorageLevel.MEMORY_AND_DISK)
 
-    @cached_property
-    def resolved(self) -> dict[str, Month]:
-        """Resolved load month per source group, checked from the month before ``as_of``."""
-        return resolve_partition(
-            self.sources, self.month - 1, self.threshold, self.max_steps_back, SOURCE_GROUPS
-        )
+    def resolve(self, *groups: str) -> None:
+        """Resolve the load months of source groups that aren't resolved yet, in one job."""
+        missing = {group: SOURCE_GROUPS[group] for group in groups if group not in self._resolved}
+        if missing:
+            self._resolved |= resolve_partition(
+                self.sources, self.month - 1, self.threshold, self.max_steps_back, missing
+            )
+
+    def resolved(self, group: str) -> Month:
+        """Resolved load month of a source group, checked from the month before ``as_of``.
+
+        Only the group's own tables are read, on first use, so an extract
+        doesn't depend on the loads of sources that it doesn't use.
+        """
+        self.resolve(group)
+        return self._resolved[group]
 
     def release(self) -> None:
         """Drop cached population data."""

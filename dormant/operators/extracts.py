@@ -122,7 +122,7 @@ class Extracts:
         map-side partial aggregate, so repeated rows and a member's many rows
         collapse before the shuffle.
         """
-        last = self.ctx.resolved["holdings"]
+        last = self.ctx.resolved("holdings")
         first = last - (HOLDINGS_HISTORY_MONTHS - 1)
         rows = product_rows(self.ctx, first, last).distinct()
         return restrict_to_population(rows, self.ctx.keys, normalized=True).persist(StorageLevel.MEMORY_AND_DISK)
@@ -130,7 +130,7 @@ class Extracts:
     @cached_property
     def product_counts(self) -> DataFrame:
         """Distinct product groups held per (row period, member) in the resolved holdings month."""
-        month = self.ctx.resolved["holdings"]
+        month = self.ctx.resolved("holdings")
         rows = self.held_groups.where(F.col("load_index") == month.index)
         return _count_groups(rows, ["period", "member_id"]).select("period", "member_id", "product_count")
 
@@ -155,7 +155,7 @@ class Extracts:
     @cached_property
     def profile(self) -> DataFrame:
         """Profile rows of the resolved profile month, one per input row, counters summed."""
-        month = self.ctx.resolved["profiles"]
+        month = self.ctx.resolved("profiles")
         rows = restrict_to_population(
             _with_member(month_snapshot(self.ctx.sources.profiles, month)), self.ctx.keys, normalized=True
         )
@@ -196,7 +196,7 @@ class Extracts:
         exact repeats can go first, and a member's repeated rows never
         multiply.
         """
-        month = self.ctx.resolved["demographics"]
+        month = self.ctx.resolved("demographics")
         demo = restrict_to_population(
             _with_member(month_snapshot(self.ctx.sources.demographics, month)), self.ctx.keys, normalized=True
         )
@@ -233,7 +233,7 @@ class Extracts:
         Each side is summed before the full outer join; money is summed as
         decimal and only then turned into double.
         """
-        last = self.ctx.resolved["billing"]
+        last = self.ctx.resolved("billing")
         first = last - (BILLING_MONTHS - 1)
 
         def summed(name: str, amounts: tuple[str, str]) -> DataFrame:

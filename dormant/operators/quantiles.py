@@ -1,9 +1,9 @@
 """Exact and approximate quantiles that scale past one task's memory.
 
 ``percentile`` keeps every value of a group in one task. The exact quantile
-here reads the data twice instead: ``percentile_approx`` first brackets each
-target rank, then only the rows inside the bracket are counted by value and
-ranked, so no task ever holds more than a small slice of a group.
+here narrows each target rank down to a small bracket of values in three
+passes, the same way for groups of any size, and only ranks the values inside
+the bracket.
 """
 
 from __future__ import annotations
@@ -13,18 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 100_000
-# Half-width of the bracket, in fractions of the group size. The sketch's rank
-# error is at most 1/accuracy and the interpolation rank (n-1)p differs from
-# np by at most 2/n, so for groups of at least _SMALL_GROUP values this leaves
-# a wide margin.
-_BRACKET = 10.0 / DEFAULT_ACCURACY
-# Groups smaller than this are ranked whole: they fit one task easily.
-_SMALL_GROUP = 200_000
-
-
-class QuantileBracketError(RuntimeError):
-    """A target rank fell outside its bracket (the sketch bound was violated)."""
+ACCURACY = 100_000
+#: Half-width of the bracket in fractions of the group size, ten times the sketch's rank error.
+MARGIN = 10.0 / ACCURACY
 
 
 def approx_quantiles(
@@ -56,8 +47,8 @@ def exact_quantiles(
 
     With a group's n non-null values sorted as v0..v(n-1), the p-quantile at
     h = (n-1)p is v(floor h) + (h - floor h)(v(ceil h) - v(floor h)). Returns
-    one row per group and prob index: ``groups..., pi, n, quantile`` (null
-    when the group has no value). Meant for a bounded number of groups (the
+    one row per group and prob index: ``groups..., pi, n, quantile``; a group
+    without a value has no row. Meant for a bounded number of groups (the
     variables, or variables x segments): the per-group brackets are
     broadcast.
     """
@@ -66,74 +57,61 @@ def exact_quantiles(
         return exact_quantiles(keyed, ["_all"], value, probs).drop("_all")
     groups = list(groups)
     base = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
-    lo_probs = [max(0.0, p - _BRACKET) for p in probs]
-    hi_probs = [min(1.0, p + _BRACKET) for p in probs]
+    ends = [max(0.0, p - MARGIN) for p in probs] + [min(1.0, p + MARGIN) for p in probs]
     sketch = base.groupBy(*groups).agg(
-        F.count("_v").alias("n"),
-        F.percentile_approx("_v", lo_probs + hi_probs, DEFAULT_ACCURACY).alias("_q"),
+        F.count("_v").alias("n"), F.percentile_approx("_v", ends, ACCURACY).alias("_q")
     )
-    k = len(probs)
-    small = F.col("n") < _SMALL_GROUP
-    prob_rows = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("pi"),
-                F.lit(float(p)).alias("p"),
-                F.when(small, F.lit(float("-inf"))).otherwise(F.col("_q")[i]).alias("lo_b"),
-                F.when(small, F.lit(float("inf"))).otherwise(F.col("_q")[k + i]).alias("hi_b"),
+    brackets = sketch.select(
+        *groups,
+        "n",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("pi"),
+                        ((F.col("n") - 1) * F.lit(float(p))).alias("_h"),
+                        F.col("_q")[i].alias("_lo"),
+                        F.col("_q")[len(probs) + i].alias("_hi"),
+                    )
+                    for i, p in enumerate(probs)
+                ]
             )
-            for i, p in enumerate(probs)
-        ]
-    )
-    brackets = sketch.select(*groups, "n", F.explode(prob_rows).alias("b")).select(
-        *groups, "n", "b.pi", "b.p", "b.lo_b", "b.hi_b"
-    )
-    brackets = brackets.withColumn("_h", (F.col("n") - 1) * F.col("p"))
-    brackets = brackets.withColumn("_r0", F.floor("_h")).withColumn("_r1", F.ceil("_h"))
-    # One row per group and prob: as many rows as the groups of the caller
-    # (variables, segments), never as many as the data.
-    joined = base.join(F.broadcast(brackets.select(*groups, "pi", "lo_b", "hi_b")), groups)
-    below = joined.groupBy(*groups, "pi").agg(
-        F.sum((F.col("_v") < F.col("lo_b")).cast("long")).alias("below")
+        ),
     )
-    inside = (
-        joined.where(F.col("_v").between(F.col("lo_b"), F.col("hi_b")))
-        .groupBy(*groups, "pi", "_v")
-        .agg(F.count(F.lit(1)).alias("cnt"))
+    # The rank (n-1)p may lie one place outside the sketch's ranks, which matters where the margin is less than
+    # a place. So each bracket takes in the next value on either side; null if there is none.
+    # Broadcast: one row per group and prob, as many as the caller's variables and segments, never as the data.
+    key = [*groups, "pi"]
+    wider = (
+        base.join(F.broadcast(brackets), groups)
+        .groupBy(*key, "n", "_h")
+        .agg(
+            F.max(F.when(F.col("_v") < F.col("_lo"), F.col("_v"))).alias("_lo"),
+            F.min(F.when(F.col("_v") > F.col("_hi"), F.col("_v"))).alias("_hi"),
+        )
     )
-    w = Window.partitionBy(*groups, "pi").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = inside.join(below, [*groups, "pi"]).withColumn("_cum", F.col("below") + F.sum("cnt").over(w))
-    ranked = ranked.join(brackets.select(*groups, "pi", "_r0", "_r1"), [*groups, "pi"])
-    picked = ranked.groupBy(*groups, "pi").agg(
-        F.min(F.when(F.col("_cum") > F.col("_r0"), F.col("_v"))).alias("v0"),
-        F.min(F.when(F.col("_cum") > F.col("_r1"), F.col("_v"))).alias("v1"),
-        F.first("below").alias("below"),
-        F.max("_cum").alias("top"),
+    # All values below a bracket are counted together, under null.
+    counts = (
+        base.join(F.broadcast(wider), groups)
+        .where(F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
+        .groupBy(*key, "n", "_h", F.when(F.col("_lo").isNull() | (F.col("_v") >= F.col("_lo")), F.col("_v")).alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_count"))
     )
-    out = brackets.join(picked, [*groups, "pi"], "left")
-    ok = (F.col("n") == 0) | (
-        (F.col("below") <= F.col("_r0")) & (F.col("top") > F.col("_r1")) & F.col("v0").isNotNull()
+    up_to = Window.partitionBy(*key).orderBy(F.col("_v").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    first, second = F.floor("_h"), F.ceil("_h")
+    found = (
+        counts.withColumn("_upto", F.sum("_count").over(up_to))
+        .groupBy(*key, "n", "_h")
+        .agg(
+            F.min(F.when(F.col("_upto") > first, F.col("_v"))).alias("_v0"),
+            F.min(F.when(F.col("_upto") > second, F.col("_v"))).alias("_v1"),
+            F.coalesce(F.max(F.when(F.col("_v").isNull(), F.col("_upto"))), F.lit(0)).alias("_below"),
+        )
     )
-    t = F.col("_h") - F.col("_r0")
-    gap = F.col("v1") - F.col("v0")
+    t, gap = F.col("_h") - first, F.col("_v1") - F.col("_v0")
     # Interpolate from the nearer end, which keeps the result within the two values.
-    quantile = F.when(t >= 0.5, F.col("v1") - gap * (F.lit(1.0) - t)).otherwise(F.col("v0") + gap * t)
-    checked = F.when(
-        ok,
-        F.when(F.col("_h") == F.col("_r0"), F.col("v0")).otherwise(quantile),
+    between = F.when(t >= 0.5, F.col("_v1") - gap * (F.lit(1.0) - t)).otherwise(F.col("_v0") + gap * t)
+    quantile = F.when(
+        (F.col("_below") <= first) & F.col("_v1").isNotNull(), F.when(t == 0, F.col("_v0")).otherwise(between)
     ).otherwise(F.raise_error(F.lit("quantile rank outside its bracket")).cast("double"))
-    return out.select(*groups, "pi", "n", checked.alias("quantile"))
-
-
-def quantile_column(values: DataFrame, groups: Sequence[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """Pivot ``exact_quantiles`` output to one column per prob."""
-    return values.groupBy(*groups).agg(
-        F.first("n").alias("n"),
-        *[F.max(F.when(F.col("pi") == i, F.col("quantile"))).alias(name) for i, name in enumerate(names)],
-    )
-
-
-def quantiles_wide(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """Exact quantiles per group, one column per prob, plus ``n``."""
-    return quantile_column(exact_quantiles(df, groups, value, probs), groups, probs, names)
-
+    return found.select(*key, "n", quantile.alias("quantile"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dormant.operators.extracts import Extracts
 from dormant.operators.features import build_feature_table
+from dormant.operators.snapshots import SOURCE_GROUPS
 from dormant.sources.stage import read_period, write_period
 
 RAW_STAGE = "raw"
@@ -44,7 +45,7 @@ def extract_raw_snapshot(ex: Extracts, root: str) -> DataFrame:
     Returns ``(extract, rows)`` counted on the stored tables.
     """
     ctx = ex.ctx
-    ctx.resolved  # resolve every source month before anything is written
+    ctx.resolve(*SOURCE_GROUPS)  # before anything is written
     ctx.population  # fails on an empty population
     spark = ctx.population.sparkSession
     period = ctx.period

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dormant.functions.dates import Month
+from dormant.operators.context import PeriodContext
 from dormant.operators.extracts import Extracts
 from dormant.operators.features import months_since_upgrade, reactivation_count, months_since_reactivation, trailing_billing
 from dormant.operators.ledger import RUN_SCORE_SCHEMA, new_members, read_ledger, upsert_ledger
@@ -60,6 +61,13 @@ def test_resolve_partition_fails_without_a_complete_month(spark):
         resolve_partition(_sources_with_counts(spark, [100, 80, 60, 40]), Month.parse("202608"))
 
 
+def test_months_resolve_without_other_groups(spark):
+    context = PeriodContext(_sources_with_counts(spark, [100, 80, 60, 40], "invoices"), "2026-09-15")
+    assert context.resolved("profiles").period == "202608"
+    with pytest.raises(UnresolvedMonthError):
+        context.resolved("billing")
+
+
 def test_first_row_per_member_keeps_one_whole_row(spark):
     df = spark.createDataFrame(
         [

@@ -51,6 +51,27 @@ def test_exact_quantiles_match_numpy_linear_interpolation(spark):
         assert r["quantile"] == pytest.approx(expected[r["g"]][r["pi"]], rel=1e-12, abs=1e-12)
 
 
+@pytest.mark.parametrize("size", [3, 20_011, 250_007])
+def test_exact_quantiles_of_groups_of_any_size(spark, size):
+    """Distinct values in one group, and a few values with very many ties in the other."""
+    probs = [0.0, 0.05, 1 / 3, 0.5, 2 / 3, 0.95, 1.0]
+    number = F.col("id")
+    df = spark.range(size).select(
+        F.explode(F.array(*[F.struct(F.lit(g).alias("g"), v.cast("double").alias("v")) for g, v in (
+            ("distinct", F.pow(number * 7919 % size, 1.5)), ("ties", F.floor(F.sqrt(number % 50))))])).alias("r")
+    ).select("r.*")
+    numbers = np.arange(size)
+    expected = {
+        "distinct": np.quantile((numbers * 7919 % size) ** 1.5, probs),
+        "ties": np.quantile(np.floor(np.sqrt(numbers % 50)), probs),
+    }
+    got = exact_quantiles(df, ["g"], "v", probs).collect()
+    assert len(got) == 2 * len(probs)
+    for r in got:
+        assert r["n"] == size
+        assert r["quantile"] == pytest.approx(expected[r["g"]][r["pi"]], rel=1e-12)
+
+
 def test_approx_quantiles_return_actual_values_near_the_rank(spark):
     vals = [float(i) for i in range(1000)]
     df = spark.createDataFrame([("a", v) for v in vals], "g string, v double")
