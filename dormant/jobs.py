@@ -91,6 +91,9 @@ from dormant.streaming.counts import population_stream as _population_stream
 
 SCORING_DAY = dt.date(2026, 9, 15)
 TRAINING_DAY = dt.date(2026, 8, 15)
+#: A version that has been in use for three monthly runs.
+MONITORED_DAY = dt.date(2026, 6, 15)
+MONITORED_RUNS = (dt.date(2026, 7, 15), TRAINING_DAY, SCORING_DAY)
 TEST_VERSION = "v_test"
 PROFILE_MONTH = Month.parse("202608")
 HISTORY = (Month.parse("202505"), Month.parse("202609"))
@@ -647,6 +650,31 @@ def bounds_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return coverage(cached_features(spark, source_dir, SCORING_DAY), model)
 
 
+def score_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each score variable has moved since the version was trained, for the three months after it."""
+    from dormant.operators.monitoring import score_drift as drift
+
+    model, _ = trained_version(spark, source_dir, MONITORED_DAY)
+    months = [cached_features(spark, source_dir, day) for day in MONITORED_RUNS]
+    return drift(cached_features(spark, source_dir, MONITORED_DAY), months, [v.name for v in model.spec.variables])
+
+
+def priority_stability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many High members keep their priority from each monthly run to the next on one version."""
+    from dormant.operators.monitoring import priority_stability as stability
+
+    runs = []
+    for day in MONITORED_RUNS:
+        scores, run_root, _ = scored_month(spark, source_dir, day, train_as_of=MONITORED_DAY, seed=None)
+        period = Month.of(day).period
+        runs.append((period, scores, read_period(spark, run_root, PRIORITIES_STAGE, period, PRIORITY_SCHEMA)))
+    first, second = (
+        stability(earlier, scores, priorities).select(F.lit(period).alias("period"), "*")
+        for (_, _, earlier), (period, scores, priorities) in zip(runs, runs[1:])
+    )
+    return first.unionByName(second)
+
+
 # -- profiles -------------------------------------------------------------------
 def scores_with_features(spark: SparkSession, source_dir: str) -> DataFrame:
     scores, features, _ = _training(spark, source_dir)

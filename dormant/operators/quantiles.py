@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 100_000
@@ -42,22 +42,29 @@ def exact_quantiles(
     groups: Sequence[str],
     value: str,
     probs: Sequence[float],
+    discrete: bool = False,
 ) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     With a group's n non-null values sorted as v0..v(n-1), the p-quantile at
     h = (n-1)p is v(floor h) + (h - floor h)(v(ceil h) - v(floor h)). Returns
     one row per group and prob index: ``groups..., pi, n, quantile``; a group
-    without a value has no row. Meant for a bounded number of groups (the
+    without a value has no row. ``discrete`` gives the smallest value with at
+    least the share p of the values at or below it instead. Meant for a bounded number of groups (the
     variables, or variables x segments): the per-group brackets are
     broadcast.
     """
     if not groups:
         keyed = df.withColumn("_all", F.lit(0))
-        return exact_quantiles(keyed, ["_all"], value, probs).drop("_all")
+        return exact_quantiles(keyed, ["_all"], value, probs, discrete).drop("_all")
     groups = list(groups)
     base = df.where(F.col(value).isNotNull()).select(*groups, F.col(value).cast("double").alias("_v"))
     ends = [max(0.0, p - MARGIN) for p in probs] + [min(1.0, p + MARGIN) for p in probs]
+
+    def rank(p: float) -> Column:
+        n = F.col("n")
+        return F.greatest(F.ceil(F.round(n * p, 6)) - 1, F.lit(0)).cast("double") if discrete else (n - 1) * F.lit(float(p))
+
     sketch = base.groupBy(*groups).agg(
         F.count("_v").alias("n"), F.percentile_approx("_v", ends, ACCURACY).alias("_q")
     )
@@ -69,7 +76,7 @@ def exact_quantiles(
                 *[
                     F.struct(
                         F.lit(i).alias("pi"),
-                        ((F.col("n") - 1) * F.lit(float(p))).alias("_h"),
+                        rank(p).alias("_h"),
                         F.col("_q")[i].alias("_lo"),
                         F.col("_q")[len(probs) + i].alias("_hi"),
                     )
