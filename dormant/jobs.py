@@ -20,10 +20,16 @@ from dormant.functions.dates import Month, month_index
 from dormant.functions.ids import normalize_member_id as canonical_id
 from dormant.functions.text import parse_yes_no as reads_yes, second_dot_field
 from dormant.operators import features as FT
+from dormant.operators.backtest import (
+    learned_weights as _learned_weights,
+    reactivation_backtest as _reactivation_backtest,
+    with_outcome,
+)
 from dormant.operators.context import PeriodContext
 from dormant.operators.extracts import Extracts, ticket_category as _ticket_category
 from dormant.operators.ledger import LEDGER_STAGE, RUN_SCORE_SCHEMA, read_ledger, run_counts as _run_counts
-from dormant.operators.population import population_trend as _population_trend
+from dormant.operators.population import inactivity_spells as _inactivity_spells, population_trend as _population_trend
+from dormant.operators.product_churn import product_group_churn as _product_group_churn
 from dormant.operators.profiling import (
     approx_segment_profile as _approx_segment_profile,
     representative_value as _representative_value,
@@ -33,6 +39,7 @@ from dormant.operators.profiling import (
     segment_profile_wide as _segment_profile_wide,
 )
 from dormant.operators.quality import quarantine_invalid_ids as _quarantine
+from dormant.operators.reconciliation import billing_reconciliation as _billing_reconciliation
 from dormant.operators.scaling import (
     Bounds,
     approx_percentile_bounds,
@@ -49,7 +56,9 @@ from dormant.operators.scoring import (
     DEFAULT_SPEC,
     ScoreModel,
     assign_segment as _assign_segment,
+    explain_scores as _explain_scores,
     fit_bounds,
+    fit_model,
     fit_priority_cuts as _fit_priority_cuts,
     fit_segment_cuts as _fit_segment_cuts,
     score_features,
@@ -96,6 +105,8 @@ MONITORED_DAY = dt.date(2026, 6, 15)
 MONITORED_RUNS = (dt.date(2026, 7, 15), TRAINING_DAY, SCORING_DAY)
 TEST_VERSION = "v_test"
 PROFILE_MONTH = Month.parse("202608")
+#: Far enough back that the six months after it are known.
+BACKTEST_DAY = dt.date(2026, 3, 15)
 HISTORY = (Month.parse("202505"), Month.parse("202609"))
 
 
@@ -390,6 +401,21 @@ def population_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return _population_trend(_sources(spark, source_dir), *HISTORY)
 
 
+def inactivity_spells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """When each member was inactive, over the whole history."""
+    return _inactivity_spells(_sources(spark, source_dir), *HISTORY)
+
+
+def product_group_churn(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members that each product group gains, keeps and loses per month."""
+    return _product_group_churn(_sources(spark, source_dir).holdings)
+
+
+def billing_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Everything billed against everything collected; the single matches are stored for follow-up."""
+    return _billing_reconciliation(_sources(spark, source_dir), _root(spark, source_dir, "reconciliation", unique_name("run")))
+
+
 def quarantine_invalid_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Invalid-id counts per table; invalid rows written to a quarantine folder."""
     return _quarantine(_sources(spark, source_dir), _root(spark, source_dir, "quarantine", unique_name("run")))
@@ -513,6 +539,28 @@ def apply_score(spark: SparkSession, source_dir: str) -> DataFrame:
     return score_features(features, model)
 
 
+def explain_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why each member of the scoring month has their score, variable by variable."""
+    model, _ = trained_version(spark, source_dir)
+    return _explain_scores(cached_features(spark, source_dir, SCORING_DAY), model)
+
+
+def _backtest_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A past month's members, scored and labelled on their own batch, with what became of them."""
+    _, scores = fit_model(cached_features(spark, source_dir, BACKTEST_DAY), DEFAULT_SPEC, "backtest")
+    return with_outcome(scores, _sources(spark, source_dir).reactivations, Month.of(BACKTEST_DAY))
+
+
+def reactivation_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether members of higher segments were reactivated more often in the following half year."""
+    return _reactivation_backtest(_backtest_outcomes(spark, source_dir))
+
+
+def learned_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The weights set by experts beside what reactivations of the following half year suggest."""
+    return _learned_weights(_backtest_outcomes(spark, source_dir), DEFAULT_SPEC)
+
+
 def _training_high(spark: SparkSession, source_dir: str) -> tuple[DataFrame, ScoreModel]:
     scores, features, model = _training(spark, source_dir)
     return with_priority_index(_high_segment_features(scores, features), model), model

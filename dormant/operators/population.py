@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dormant.functions.dates import Month, month_index, period_of_index
+from dormant.functions.dates import Month, month_index, month_window, period_of_index
 from dormant.functions.ids import normalize_member_id, with_normalized_id
 from dormant.sources.tables import Sources, month_snapshot
 
@@ -78,6 +78,36 @@ def restrict_to_population(
     return df.join(keys, key == keys["_member"], "left_semi")
 
 
+def inactive_months(sources: Sources, first: Month, last: Month) -> DataFrame:
+    """Each member's months ``m`` (indexes) in the inactive population, from ``first`` to ``last``."""
+    snap = sources.membership.where(month_window("loaded_at", first, last))
+    return _qualifying(snap).select("member_id", month_index("loaded_at").alias("m")).distinct()
+
+
+def inactivity_spells(sources: Sources, first: Month, last: Month) -> DataFrame:
+    """Each member's unbroken runs of inactive months from ``first`` to ``last``.
+
+    Within a run the month minus its place in the member's list stays the same.
+    A run that starts in the first month may have begun earlier; one that
+    reaches the last month goes on.
+    """
+    place = F.row_number().over(Window.partitionBy("member_id").orderBy("m"))
+    runs = (
+        inactive_months(sources, first, last)
+        .withColumn("run", F.col("m") - place)
+        .groupBy("member_id", "run")
+        .agg(F.min("m").alias("start"), F.max("m").alias("end"))
+    )
+    return runs.select(
+        "member_id",
+        period_of_index("start").alias("start_period"),
+        period_of_index("end").alias("end_period"),
+        (F.col("end") - F.col("start") + 1).alias("months"),
+        (F.col("start") == first.index).alias("began_earlier"),
+        (F.col("end") == last.index).alias("ongoing"),
+    )
+
+
 def population_trend(sources: Sources, first: Month, last: Month) -> DataFrame:
     """Population per month from ``first`` to ``last``, with members entering and leaving it.
 
@@ -86,11 +116,7 @@ def population_trend(sources: Sources, first: Month, last: Month) -> DataFrame:
     the next month, so entries and exits come from one aggregate, with no join
     between consecutive months.
     """
-    snap = sources.membership.where(
-        (F.col("loaded_at") >= F.to_timestamp_ntz(F.lit(first.first_day.isoformat() + " 00:00:00")))
-        & (F.col("loaded_at") < F.to_timestamp_ntz(F.lit((last + 1).first_day.isoformat() + " 00:00:00")))
-    )
-    present = _qualifying(snap).select("member_id", month_index("loaded_at").alias("m")).distinct()
+    present = inactive_months(sources, first, last)
     marks = present.select(
         "member_id",
         F.explode(

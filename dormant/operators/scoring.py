@@ -193,6 +193,31 @@ def score_features(features: DataFrame, model: ScoreModel) -> DataFrame:
     return staged.select("period", "member_id", *spec.dimensions, score.alias("score"))
 
 
+def explain_scores(features: DataFrame, model: ScoreModel) -> DataFrame:
+    """The points out of 100 that each variable gives and costs each member.
+
+    A dimension's weight is shared equally by the variables that the member has
+    there, so a member's points add up to the score. A variable without a value
+    gives and costs nothing: both are null.
+    """
+    spec = model.spec.validate()
+    values = {v.name: scaled_variable(v, model.bounds.get(v.name), spec).cast("double") for v in spec.variables}
+    scaled = features.select("period", "member_id", *[value.alias(name) for name, value in values.items()])
+
+    def part(v: Variable) -> Column:
+        present = [F.col(other.name).isNotNull().cast("int") for other in spec.variables if other.dimension == v.dimension]
+        share = F.try_divide(F.lit(100.0 * spec.weight(v.dimension)), sum(present, F.lit(0)))
+        return F.struct(
+            F.lit(v.name).alias("variable"),
+            F.lit(v.dimension).alias("dimension"),
+            F.col(v.name).alias("scaled"),
+            (share * F.col(v.name)).alias("points"),
+            (share * (1 - F.col(v.name))).alias("points_lost"),
+        )
+
+    return scaled.select("period", "member_id", F.inline(F.array(*map(part, spec.variables))))
+
+
 # -- fitting ------------------------------------------------------------------
 def fit_bounds(features: DataFrame, spec: ScoreSpec) -> dict[str, Bounds]:
     """Fit every scaler of ``spec`` on ``features`` in two passes over the data.
@@ -324,6 +349,7 @@ __all__ = [
     "Variable",
     "WeightsError",
     "assign_segment",
+    "explain_scores",
     "fit_bounds",
     "fit_model",
     "fit_priority_cuts",
