@@ -120,7 +120,7 @@ def _extracts(spark: SparkSession, source_dir: str, as_of: dt.date = SCORING_DAY
 
 
 def _root(spark: SparkSession, source_dir: str, *parts: str) -> str:
-    return work_root(spark, source_key(source_dir), *parts)
+    return work_root(spark, source_key(spark, source_dir), *parts)
 
 
 def _version_name(as_of: dt.date) -> str:
@@ -771,14 +771,7 @@ def write_raw_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
         _extract_raw_snapshot(_extracts(spark, source_dir, day), root).collect()
     from dormant.plans.extract import EXTRACT_NAMES, RAW_STAGE, RUN_KEY
 
-    parts = []
-    for name in EXTRACT_NAMES:
-        base = f"{root}/{RAW_STAGE}/{name}"
-        df = spark.read.option("basePath", base).parquet(base)
-        parts.append(df.groupBy(F.col(RUN_KEY).cast("string").alias("period")).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias("extract"), "period", "rows"
-        ))
-    return reduce(DataFrame.unionByName, parts)
+    return stage_counts(spark, f"{root}/{RAW_STAGE}", EXTRACT_NAMES, "extract", RUN_KEY)
 
 
 def write_stage(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -794,13 +787,7 @@ def write_stage(spark: SparkSession, source_dir: str) -> DataFrame:
         ex = Extracts(PeriodContext(sources, SCORING_DAY))
         features = build_and_store_features(ex, root)
         _score_month(features, model, root, ex.ctx.period, ledger_root)
-    from dormant.operators.features import FEATURE_SCHEMA
-
-    return stage_counts(
-        spark,
-        root,
-        {"features": FEATURE_SCHEMA, RUN_SCORES_STAGE: RUN_SCORE_SCHEMA, NEW_MEMBERS_STAGE: RUN_SCORE_SCHEMA},
-    ).withColumn("stage", F.when(F.col("stage") == RUN_SCORES_STAGE, F.lit("scores")).otherwise(F.col("stage")))
+    return stage_counts(spark, root, ["features", RUN_SCORES_STAGE, NEW_MEMBERS_STAGE]).withColumn("stage", F.when(F.col("stage") == RUN_SCORES_STAGE, F.lit("scores")).otherwise(F.col("stage")))
 
 
 def _feature_stage(spark: SparkSession, source_dir: str, days: list[dt.date]) -> str:

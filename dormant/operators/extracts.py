@@ -18,7 +18,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dormant.functions.dates import Month, load_month, month_index, month_window, ntz
+from dormant.functions.dates import Month, month_index, ntz
 from dormant.functions.ids import with_normalized_id
 from dormant.operators.context import PeriodContext
 from dormant.operators.population import restrict_to_population
@@ -354,13 +354,3 @@ class Extracts:
         for name in ("profile_survivors", "demographics_survivors"):
             getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
         return self
-
-
-def partition_load_month() -> Column:
-    """YYYYMM of the load timestamp."""
-    return load_month("loaded_at")
-
-
-def loaded_between(first: Month, last: Month) -> Column:
-    """Rows loaded in months ``first``..``last``."""
-    return month_window("loaded_at", first, last)

@@ -46,11 +46,6 @@ def upsert_ledger(new_rows: DataFrame, root: str, period: str) -> str:
     return write_period(new_rows.select(*RUN_SCORE_COLUMNS), root, LEDGER_STAGE, period)
 
 
-def upserted_view(ledger: DataFrame, new_rows: DataFrame, period: str) -> DataFrame:
-    """The ledger as it reads after an upsert: other periods kept, ``period`` replaced."""
-    return ledger.where(F.col("period") != F.lit(period)).unionByName(new_rows.select(*RUN_SCORE_COLUMNS))
-
-
 def run_counts(scores: DataFrame, new_rows: DataFrame, period: str) -> DataFrame:
     """Members scored, already seen and new in one run."""
     marks = scores.select(F.lit(1).alias("_s"), F.lit(0).alias("_n")).unionByName(

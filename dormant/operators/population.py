@@ -73,7 +73,7 @@ def restrict_to_population(
     shuffles both sides on the key otherwise; null ids never match. Pass
     ``normalized=True`` when ``id_column`` already holds normalised ids.
     """
-    keys = members.select(F.col("member_id").alias("_member")).distinct()
+    keys = members.select(F.col("member_id").alias("_member"))
     key = df[id_column] if normalized else normalize_member_id(df[id_column])
     return df.join(keys, key == keys["_member"], "left_semi")
 

@@ -97,13 +97,8 @@ def _mode(long: DataFrame, value: str) -> DataFrame:
     counts = long.where(F.col(value).isNotNull()).groupBy("variable", "segment", value).agg(
         F.count(F.lit(1)).alias("_c")
     )
-    top = counts.groupBy("variable", "segment").agg(F.max("_c").alias("_top"))
-    return (
-        counts.join(top, ["variable", "segment"])
-        .where(F.col("_c") == F.col("_top"))
-        .groupBy("variable", "segment")
-        .agg(F.min(value).alias("mode"))
-    )
+    first = F.min(F.struct((-F.col("_c")).alias("rarity"), F.col(value).alias("mode")))
+    return counts.groupBy("variable", "segment").agg(first["mode"].alias("mode"))
 
 
 def _numeric_stats(long: DataFrame) -> DataFrame:

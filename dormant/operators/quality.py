@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dormant.functions.ids import normalize_member_id
@@ -25,20 +25,18 @@ def quarantine_invalid_ids(sources: Sources, quarantine_root: str) -> DataFrame:
     """Write each table's invalid rows to ``<root>/<table>`` and count them per table.
 
     Returns ``table_name, total_rows, invalid_rows, invalid_ids`` (distinct raw
-    invalid values); valid rows pass on unchanged through ``valid_rows``.
+    invalid values); valid rows pass on unchanged through ``valid_rows``. Each
+    table is read once: its rows are counted while the invalid ones are written.
     """
     summaries = []
     for name in TABLE_NAMES:
-        df = sources[name]
-        bad = normalize_member_id("member_id").isNull()
-        invalid_rows(df).withColumn("table_name", F.lit(name)).write.mode("overwrite").parquet(
-            f"{quarantine_root.rstrip('/')}/{name}"
-        )
+        path = f"{quarantine_root.rstrip('/')}/{name}"
+        seen = Observation()
+        table = sources[name].observe(seen, F.count(F.lit(1)).alias("rows"))
+        invalid_rows(table).withColumn("table_name", F.lit(name)).write.mode("overwrite").parquet(path)
         summaries.append(
-            df.agg(
-                F.count(F.lit(1)).alias("total_rows"),
-                F.count(F.when(bad, F.lit(1))).alias("invalid_rows"),
-                F.count_distinct(F.when(bad, F.col("member_id"))).alias("invalid_ids"),
-            ).select(F.lit(name).alias("table_name"), "total_rows", "invalid_rows", "invalid_ids")
+            table.sparkSession.read.schema("member_id string").parquet(path).agg(
+                F.count(F.lit(1)).alias("invalid_rows"), F.count_distinct("member_id").alias("invalid_ids")
+            ).select(F.lit(name).alias("table_name"), F.lit(seen.get["rows"]).cast("long").alias("total_rows"), "invalid_rows", "invalid_ids")
         )
     return reduce(DataFrame.unionByName, summaries)

@@ -330,12 +330,6 @@ def fit_model(features: DataFrame, spec: ScoreSpec, version: str) -> tuple[Score
     return model, assign_segment(scores, cuts)
 
 
-def ensure_cuts_distinct(cuts: tuple[float, float]) -> tuple[float, float]:
-    if cuts[0] == cuts[1]:
-        raise CutsError(f"cuts are equal ({cuts[0]})")
-    return cuts
-
-
 __all__ = [
     "DEFAULT_SPEC",
     "DIMENSIONS",

@@ -103,7 +103,9 @@ def _completeness(counts: DataFrame, threshold: float) -> Column:
 
 def load_completeness_report(sources: Sources, threshold: float = 0.9) -> DataFrame:
     """Every scored source x every month from the first to the last load, with the completeness flag."""
-    counts = partition_counts(sources)
+    # One row per source and month: read once, so the tables aren't scanned again for the months between.
+    counted = partition_counts(sources)
+    counts = counted.sparkSession.createDataFrame(counted.collect(), counted.schema)
     bounds = counts.agg(F.min("month_index").alias("lo"), F.max("month_index").alias("hi"))
     # The grid depends on the data's month range: one row of bounds, crossed
     # with the fixed list of sources, exploded to months (a few dozen rows).

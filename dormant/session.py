@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -72,9 +73,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def source_key(source_dir: str) -> str:
-    """A short, stable folder name for a source folder."""
-    import hashlib
+def entries(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and time of change of what lies directly in a folder, by name (driver-side metadata call)."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    listed = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    return sorted((s.getPath().getName(), s.getLen(), s.getModificationTime()) for s in listed)
+
 
-    norm = os.path.normpath(source_dir)
-    return hashlib.sha1(norm.encode()).hexdigest()[:12]
+def source_key(spark: SparkSession, source_dir: str) -> str:
+    """A short folder name for a source folder as it is now.
+
+    It changes when a table is replaced or a table's folder gets or loses
+    files, so results kept under the name never outlive their sources.
+    """
+    state = (os.path.normpath(source_dir), entries(spark, source_dir))
+    return hashlib.sha1(repr(state).encode()).hexdigest()[:12]

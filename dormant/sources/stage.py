@@ -8,13 +8,14 @@ stays text.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dormant.session import path_exists
+from dormant.session import entries, path_exists
 
 
 class MissingPeriodError(FileNotFoundError):
@@ -94,21 +95,23 @@ def latest_period(spark: SparkSession, root: str, stage: str, schema: T.StructTy
     return row["p"]
 
 
-def stage_counts(spark: SparkSession, root: str, stages: Mapping[str, T.StructType], label: str = "stage") -> DataFrame:
-    """Stored rows per (stage, period) over several stages."""
-    parts = []
-    for name, schema in stages.items():
-        table = read_stage_table(spark, root, name, schema)
-        parts.append(table.groupBy("period").agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(name).alias(label), "period", "rows"
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def period_row_count(spark: SparkSession, root: str, stage: str, period: str) -> DataFrame:
-    """One-row count of a stored period (0 for an empty one)."""
-    path = period_path(root, stage, period)
-    return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+def stage_counts(
+    spark: SparkSession, root: str, stages: Sequence[str], label: str = "stage", key: str = "period"
+) -> DataFrame:
+    """Stored rows per (stage, period) over several stages; a period stored without rows counts 0."""
+    stored = [
+        (stage, name.removeprefix(f"{key}="))
+        for stage in stages
+        if path_exists(spark, stage_path(root, stage))
+        for name, _, _ in entries(spark, stage_path(root, stage))
+        if name.startswith(f"{key}=")
+    ]
+
+    def counted(stage: str, period: str) -> DataFrame:
+        # Without columns, Parquet counts rows from the footers.
+        rows = spark.read.schema(T.StructType()).parquet(period_path(root, stage, period, key))
+        return rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias(label), F.lit(period).alias("period"), "rows")
+
+    if not stored:
+        return spark.createDataFrame([], f"{label} string, period string, rows long")
+    return reduce(DataFrame.unionByName, [counted(*which) for which in stored])
