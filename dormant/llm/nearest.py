@@ -5,6 +5,11 @@ Hadamard transform, three times) and files a vector under the signed axis it
 is nearest to. A query probes, in every table, the axes nearest to it until
 the buckets hold enough candidates, and the candidates are ranked by their
 exact inner product.
+
+How many candidates are enough depends on the vectors and grows with their
+number. It is measured: the true neighbours of some queries are found by
+comparing them with every vector, and all queries look as deep as it takes to
+meet the wanted share of those neighbours.
 """
 
 from __future__ import annotations
@@ -19,8 +24,10 @@ from pyspark.sql import functions as F
 from dormant.llm.batches import key_runs
 from dormant.llm.storage import stored
 
-#: Hash tables, and entries that a query looks at in all of them together.
+#: Hash tables, and entries that a query looks at in all of them together, or more if its neighbours lie deeper.
 TABLES, ENTRIES = 8, 50_000
+#: Share of the true neighbours to find, and queries on which the depth for it is measured.
+RECALL, MEASURED = 0.95, 256
 #: Vectors of a bucket that meet its queries in one task; larger buckets are split.
 BLOCK = 4096
 #: Queries multiplied at a time.
@@ -69,6 +76,57 @@ def located(table: int, axis: np.ndarray, block: np.ndarray, batch: pa.RecordBat
     return pa.RecordBatch.from_arrays([*places, batch.column("vec_id"), batch.column("vector")], ["table", "axis", "block", "vec_id", "vector"])
 
 
+def entries_ahead(values: np.ndarray, table: int, held: np.ndarray) -> np.ndarray:
+    """By query and axis of a table: the entries that the query looks at before those of that axis."""
+    order = np.argsort(-axes(rotated(values, table)), axis=1, kind="stable")
+    found = held[order]
+    ahead = np.empty_like(found)
+    np.put_along_axis(ahead, order, np.cumsum(found, axis=1) - found, axis=1)
+    return ahead
+
+
+def probing_depth(rows: DataFrame, sizes: np.ndarray, k: int) -> int:
+    """Entries to look at in each table so that ``RECALL`` of the ``k`` true neighbours are met.
+
+    ``rows`` has ``vec_id``, ``is_query`` and ``vector``; ``sizes`` holds the
+    entries under each axis of each table.
+    """
+    some = rows.where("is_query").orderBy(F.xxhash64("vec_id"), "vec_id").limit(MEASURED).select("vec_id", "vector").toArrow()
+    if not some.num_rows:
+        return 0
+    asked, values = some.column("vec_id").to_numpy(), matrix(some.column("vector"))
+    ahead = [entries_ahead(values, table, held) for table, held in enumerate(sizes)]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            ids, others = batch.column("vec_id").to_numpy(), matrix(batch.column("vector"))
+            scores = values @ others.T
+            scores[asked[:, None] == ids] = -np.inf
+            best = np.argpartition(-scores, min(k, len(ids)) - 1, axis=1)[:, :k]
+            depth = np.full(best.shape, np.iinfo(int).max)
+            unit = others / np.linalg.norm(others, axis=1, keepdims=True)
+            for table in range(TABLES):
+                axis = axes(rotated(unit, table)).argmax(axis=1)
+                depth = np.minimum(depth, np.take_along_axis(ahead[table], axis[best], axis=1))
+            score = np.take_along_axis(scores, best, axis=1).ravel()
+            other = score > -np.inf
+            found = [np.repeat(np.arange(len(asked)), best.shape[1])[other], ids[best].ravel()[other], score[other], depth.ravel()[other]]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, found)), ["query", "vec_id", "score", "depth"])
+
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
+    true = (
+        rows.select("vec_id", "vector")
+        .mapInArrow(compare, "query long, vec_id long, score double, depth long")
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("depth")
+        .toArrow()  # at most MEASURED * k rows
+    )
+    return 1 + int(np.quantile(true.column("depth").to_numpy(), RECALL, method="higher")) if true.num_rows else 0
+
+
 def nearest(vectors: DataFrame, queries: str, k: int = 20) -> DataFrame:
     """The ``k`` nearest other rows of each row for which the SQL condition ``queries`` holds.
 
@@ -81,7 +139,8 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20) -> DataFrame:
 
     A query looks at ``ENTRIES`` table entries or more. So up to
     ``ENTRIES / TABLES`` vectors every vector is a candidate and the result is
-    exact; beyond that it is approximate.
+    exact. Beyond that it is approximate, and queries look as deep as it takes
+    to find about ``RECALL`` of the neighbours, whatever the number of vectors.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,22 +178,21 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20) -> DataFrame:
         return rows.mapInArrow(file, LOCATED)
 
     counts = filed().groupBy("table", "axis").count().collect()  # two rows per dimension and table
-    sizes = np.zeros((TABLES, 1 + max([row.axis for row in counts], default=0)), int)
+    width = rows.select((F.length("vector") / 8).cast("int")).first()
+    sizes = np.zeros((TABLES, 2 << max(0, width[0] - 1).bit_length() if width else 0), int)
     for row in counts:
         sizes[row.table, row.axis] = row["count"]
+    depth = ENTRIES / TABLES
+    if sizes[0].sum() > depth:
+        depth = max(depth, probing_depth(rows, sizes, k))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, QUERIES):
                 some = batch.slice(start, QUERIES)
                 values = matrix(some.column("vector"))
-                for table in range(TABLES):
-                    order = np.argsort(-axes(rotated(values, table)), axis=1, kind="stable")
-                    held = np.pad(sizes[table], (0, order.shape[1] - sizes.shape[1]))
-                    found = held[order]
-                    wanted = (np.cumsum(found, axis=1) - found < ENTRIES / TABLES) & (found > 0)
-                    query, place = np.nonzero(wanted)
-                    axis = order[query, place]
+                for table, held in enumerate(sizes):
+                    query, axis = np.nonzero((entries_ahead(values, table, held) < depth) & (held > 0))
                     times = -(-held[axis] // BLOCK)
                     block = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
                     query, axis = np.repeat(query, times), np.repeat(axis, times)

@@ -203,6 +203,22 @@ def test_nearest_vectors(spark, monkeypatch, rows, entries):
     assert hits / total >= (1 if entries > 8 * rows else 0.9)
 
 
+def test_nearest_vectors_are_found_among_many(spark, monkeypatch):
+    """The depth follows from the vectors: a fixed one of 25 entries a table finds 62 % of the neighbours here."""
+    monkeypatch.setattr(nearest_module, "ENTRIES", 200)
+    depths, measure = [], nearest_module.probing_depth
+    monkeypatch.setattr(nearest_module, "probing_depth", lambda *given: depths.append(measure(*given)) or depths[-1])
+    rng = np.random.default_rng(2)
+    vectors = np.repeat(rng.normal(size=(500, 64)), 40, axis=0) + rng.normal(size=(20_000, 64))
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(row.query_id, row.vec_id) for row in nearest(table, "vec_id % 50 = 0").collect()}
+    scores = vectors[::50] @ vectors.T
+    scores[np.arange(400), np.arange(0, 20_000, 50)] = -np.inf
+    true = {(50 * query, int(n)) for query, row in enumerate(scores) for n in np.argsort(-row)[:20]}
+    assert len(found & true) >= 0.9 * len(true)
+    assert 25 < depths[0] < 0.05 * len(vectors)
+
+
 PAGE = """<html><head><title>no</title><script>var a = "</p>";</script></head><body><nav><a href=/>Home</a></nav>
 <div class="cookie-notice">We use cookies</div><article><h1>A &amp; B</h1><p><b>One
  two<br><p>Three <i>f</i>our</p><div class="comments"><p>Nice!</p></div><form>Name</form></article><footer>&copy;</footer>"""
