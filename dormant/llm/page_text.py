@@ -8,13 +8,16 @@ is the entropy of its layouts (presentation) and of its texts (content) over
 the pages, and branches of low importance are removed from each page.
 
 Elements that are declared to be something else than the article, such as
-navigation, forms or adverts, have no importance on any page.
+navigation, forms or adverts, are removed from a page too, but only if they
+hold the smaller part of what is left of it: class names also say what a
+wrapper has beside the article.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -30,6 +33,8 @@ from dormant.llm.url_filter import host_of
 LEAST_IMPORTANCE, LEAST_PAGES = 0.2, 8
 #: Weight of a node's content against its presentation.
 CONTENT_WEIGHT = 0.9
+#: Pages whose blocks a task unpacks at a time.
+PAGES = 256
 
 #: Elements without a text of their own, elements that aren't the article, and elements within a line.
 SILENT = {"script", "style", "template", "noscript", "head", "title", "svg", "iframe", "object", "canvas", "math"}
@@ -52,21 +57,22 @@ DECLARED = re.compile(
 
 
 class PageReader(HTMLParser):
-    """Reads a page into blocks of text, each with the style path of the element around it."""
+    """Reads a page into blocks of text, each with the style path of the element around it.
+
+    In a path, a space follows each element that is declared to be something else than the article.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, style path, whether it is the article's
-        self.articles: list[bool] = []
-        self.blocks: list[tuple[str, str, bool]] = []  # style path, text, whether in an article
+        self.open: list[tuple[str, str, bool]] = []  # tag, style path, whether its text shows
+        self.blocks: list[tuple[str, str]] = []  # style path, text
         self.line: list[str] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.line).split())
         self.line.clear()
         if text and (not self.open or self.open[-1][2]):
-            path = self.open[-1][1] if self.open else ""
-            self.blocks.append((path, text, any(tag in ("article", "main") for tag, _, _ in self.open)))
+            self.blocks.append((self.open[-1][1] if self.open else "", text))
 
     def close(self) -> None:
         super().close()
@@ -85,10 +91,10 @@ class PageReader(HTMLParser):
         if self.open and self.open[-1][0] == "p" and tag not in INLINE or tag in ENDS_SAME and self.open and self.open[-1][0] == tag:
             self.open.pop()
         named = " ".join(value or "" for name, value in attrs if name == "class").split()
-        _, path, ours = self.open[-1] if self.open else ("", "", True)
+        _, path, shows = self.open[-1] if self.open else ("", "", True)
         inside = any(one == "article" for one, _, _ in self.open)
-        aside = tag in SILENT or tag in ASIDE and not (tag == "header" and inside) or tag not in ("html", "body", "article", "main") and self.declared(attrs)
-        self.open.append((tag, "/".join([path, ".".join([tag, *named[:3]])]), ours and not aside))
+        aside = tag in ASIDE and not (tag == "header" and inside) or tag not in ("html", "body", "article", "main") and self.declared(attrs)
+        self.open.append((tag, "/".join([path, ".".join([tag, *named[:3]]) + " " * aside]), shows and tag not in SILENT))
 
     @staticmethod
     def declared(attrs: list[tuple[str, str | None]]) -> bool:
@@ -113,15 +119,25 @@ class PageReader(HTMLParser):
 
 
 def read_page(html: str) -> list[tuple[str, str]]:
-    """Style path and text of each block that may belong to the main text, in page order.
-
-    Of a page with an article (or a main element) that is its part in there.
-    """
+    """Style path and text of each block of a page, in page order."""
     reader = PageReader()
     reader.feed(html)
     reader.close()
-    inside = [(path, text) for path, text, article in reader.blocks if article]
-    return inside or [(path, text) for path, text, _ in reader.blocks]
+    return reader.blocks
+
+
+def main_blocks(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """``blocks`` without the declared branches that hold at most half of their text.
+
+    >>> main_blocks([("/div.has-sidebar /p", "The article"), ("/div.has-sidebar /div.sidebar /p", "More")])
+    [('/div.has-sidebar /p', 'The article')]
+    """
+    declared = {path: [path[:end] for end, letter in enumerate(path) if letter == " "] for path, _ in blocks}
+    held: Counter[str] = Counter()
+    for path, text in blocks:
+        held.update(dict.fromkeys(declared[path], len(text)))
+    half = sum(len(text) for _, text in blocks) / 2
+    return [(path, text) for path, text in blocks if all(held[branch] > half for branch in declared[path])]
 
 
 def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,6 +188,18 @@ def minor_branches(pages: DataFrame) -> DataFrame:
     )
 
 
+def join_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The main text of each page, from its blocks and the host's minor branches."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAGES):
+            some = batch.slice(start, PAGES)
+            found = []
+            for paths, said, minor in zip(*(some.column(name).to_pylist() for name in ("paths", "texts", "minor"))):
+                dropped = set(minor or ())
+                found.append("\n".join(text for _, text in main_blocks([one for one in zip(paths, said) if one[0] not in dropped])))
+            yield pa.RecordBatch.from_arrays([*some.select(["page_id", "url"]).columns, pa.array(found, pa.string())], ["page_id", "url", "text"])
+
+
 def page_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` (code points) of each page's main text.
 
@@ -179,19 +207,17 @@ def page_texts(pages: DataFrame) -> DataFrame:
     line breaks. A null or empty page has an empty text. Pages without a host
     share one style tree. Only ``page_id``, ``url`` and ``html`` are read.
     """
+    page_id = f"page_id {pages.schema['page_id'].dataType.simpleString()}"
     read = stored(
         pages.select("page_id", F.col("url").cast("string"), host_of(F.col("url")).alias("host"), F.col("html").cast("string")).mapInArrow(
             read_pages,
-            f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, host string,"
-            " paths array<string>, texts array<string>, layouts array<long>",
+            f"{page_id}, url string, host string, paths array<string>, texts array<string>, layouts array<long>",
         ),
         "page_blocks",
     )
-    minor = F.coalesce("minor", F.array().cast("array<string>"))
-    kept = F.filter(F.arrays_zip("paths", "texts"), lambda block: ~F.array_contains(minor, block["paths"]))
-    text = F.array_join(F.transform(kept, lambda block: block["texts"]), "\n")
     return (
         read.join(stored(minor_branches(read), "minor_branches"), "host", "left")
-        .select("page_id", "url", text.alias("text"))
+        .select("page_id", "url", "paths", "texts", "minor")
+        .mapInArrow(join_blocks, f"{page_id}, url string, text string")
         .withColumn("n_chars", F.char_length("text").cast("long"))
     )

@@ -239,6 +239,21 @@ def test_repeated_branches_are_dropped_without_an_article(spark):
     assert read_page("<p>a<p>b") == [("/p", "a"), ("/p", "b")]
 
 
+def test_wrappers_of_the_main_text_stay(spark):
+    """Class names that mention something beside the article, and an article element that isn't the main text."""
+    story = [sentence(30), sentence(40)]
+    text = "".join(f"<p>{one}</p>" for one in story)
+    pages = [
+        f'<div class="layout has-sidebar">{text}<div class="sidebar">Other news</div></div>',
+        f'<div id="search-results"><article>{text}</article></div>',
+        f"<form><nav>Home</nav><div>{text}</div></form>",
+        f"<div>{text}</div><article>A teaser</article>",
+    ]
+    rows = [(n, f"http://{n}.example/", html) for n, html in enumerate(pages)]
+    found = page_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [row.text.split("\n") for row in found] == [story, story, story, [*story, "A teaser"]]
+
+
 def test_url_rules_and_model(spark):
     rules = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow")]
     urls = ["http://A.Example.NET/en/1", "https://example.net/de", "http://notexample.net/en/", "http://net?x=/", "x", None, "http://x.org/a?b#c"]
