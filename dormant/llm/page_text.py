@@ -16,9 +16,9 @@ wrapper has beside the article.
 from __future__ import annotations
 
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -29,7 +29,7 @@ from dormant.llm.batches import text_slices, texts
 from dormant.llm.storage import stored
 from dormant.llm.url_filter import host_of
 
-#: A branch is removed below this importance, if it is on at least so many pages of its host.
+#: A branch is removed below this importance, if it is on at least so many different pages of its host.
 LEAST_IMPORTANCE, LEAST_PAGES = 0.2, 8
 #: Weight of a node's content against its presentation.
 CONTENT_WEIGHT = 0.9
@@ -140,48 +140,62 @@ def main_blocks(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
     return [(path, text) for path, text in blocks if all(held[branch] > half for branch in declared[path])]
 
 
+def checksum(text: str) -> int:
+    """64 bits that stand for a text."""
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's blocks, and what each of its nodes says and looks like, once."""
     for batch in text_slices(batches, "html"):
-        paths, said, layouts = [], [], []
+        paths, said, nodes, content, shown = [], [], [], [], []
         for html in texts(batch, "html"):
             blocks = read_page(html)
             around: dict[str, list[str]] = {}
             for path, _ in blocks:
                 around.setdefault(path.rpartition("/")[0], []).append(path)
-            layout = {path: zlib.crc32("|".join(some).encode()) for path, some in around.items()}
+            layout = {path: checksum("|".join(some)) for path, some in around.items()}
+            features = [(path, True, checksum(text)) for path, text in dict.fromkeys(blocks)]
+            features += [(path, False, layout[path.rpartition("/")[0]]) for path in dict.fromkeys(path for path, _ in blocks)]
             paths.append([path for path, _ in blocks])
             said.append([text for _, text in blocks])
-            layouts.append([layout[path.rpartition("/")[0]] for path, _ in blocks])
-        kinds = [pa.list_(pa.string()), pa.list_(pa.string()), pa.list_(pa.int64())]
+            nodes.append([path for path, _, _ in features])
+            content.append([is_text for _, is_text, _ in features])
+            shown.append([value for _, _, value in features])
+        kinds = [pa.list_(kind) for kind in (pa.string(), pa.string(), pa.string(), pa.bool_(), pa.int64())]
         yield pa.RecordBatch.from_arrays(
-            [*batch.select(["page_id", "url", "host"]).columns, *map(pa.array, (paths, said, layouts), kinds)],
-            ["page_id", "url", "host", "paths", "texts", "layouts"],
+            [*batch.select(["page_id", "url", "host"]).columns, *map(pa.array, (paths, said, nodes, content, shown), kinds)],
+            ["page_id", "url", "host", "paths", "texts", "nodes", "content", "shown"],
         )
 
 
 def minor_branches(pages: DataFrame) -> DataFrame:
     """``host`` and ``minor``: the style paths whose importance on that host is low.
 
-    Over m pages, a feature shared by k of them has the entropy log(k) / log(m):
-    1 for a text that every page repeats, 0 for a text of one page. Content
-    importance is 1 less the mean entropy of a node's texts. Presentation
-    importance is the entropy of the layouts around it.
+    Over the m different pages of a host, a feature shared by k of them has the
+    entropy log(k) / log(m): 1 for a text that every page repeats, 0 for a text
+    of one page. Content importance is 1 less the mean entropy of a node's
+    texts. Presentation importance is the entropy of the layouts around it.
+    Pages with equal content count as one, so an article served under many
+    addresses doesn't look like a template.
     """
-    nodes = pages.select("host", F.explode(F.array_distinct(F.arrays_zip("paths", "texts", "layouts"))).alias("node")).select(
-        "host", F.col("node.paths").alias("path"), F.xxhash64("node.texts").alias("said"), F.col("node.layouts").alias("layout")
-    )
-    by_text = nodes.groupBy("host", "path", "said", "layout").agg(F.count("said").alias("n"))
-    content = by_text.groupBy("host", "path", "said").agg(F.sum("n").alias("n")).groupBy("host", "path").agg(
-        F.sum("n").alias("m"), F.avg(F.log("n")).alias("shared")
+    different = pages.select("host", F.arrays_zip("nodes", "content", "shown").alias("features")).distinct()
+    sizes = different.groupBy("host").agg(F.count("host").alias("m"))
+    shared = (
+        different.select("host", F.inline("features"))
+        .groupBy("host", F.col("nodes").alias("path"), "content", "shown")
+        .agg(F.count("host").alias("k"))
     )
-    layout = by_text.groupBy("host", "path", "layout").agg(F.sum("n").alias("n")).groupBy("host", "path").agg(
-        F.sum(F.col("n") * F.log("n")).alias("alike")
+    nodes = shared.groupBy("host", "path").agg(
+        F.avg(F.when(F.col("content"), F.log("k"))).alias("repeated"),
+        F.sum(F.when(~F.col("content"), F.col("k"))).alias("n"),  # a page shows a node in one layout
+        F.sum(F.when(~F.col("content"), F.col("k") * F.log("k"))).alias("alike"),
     )
     size = F.log("m")
-    importance = CONTENT_WEIGHT * (1 - F.col("shared") / size) + (1 - CONTENT_WEIGHT) * (size - F.col("alike") / F.col("m")) / size
+    importance = CONTENT_WEIGHT * (1 - F.col("repeated") / size) + (1 - CONTENT_WEIGHT) * (F.log("n") - F.col("alike") / F.col("n")) / size
     return (
-        content.where(F.col("m") >= LEAST_PAGES)
-        .join(layout, ["host", "path"])
+        nodes.where(F.col("n") >= LEAST_PAGES)
+        .join(sizes, "host")
         .where(importance < LEAST_IMPORTANCE)
         .groupBy("host")
         .agg(F.collect_set("path").alias("minor"))
@@ -211,7 +225,8 @@ def page_texts(pages: DataFrame) -> DataFrame:
     read = stored(
         pages.select("page_id", F.col("url").cast("string"), host_of(F.col("url")).alias("host"), F.col("html").cast("string")).mapInArrow(
             read_pages,
-            f"{page_id}, url string, host string, paths array<string>, texts array<string>, layouts array<long>",
+            f"{page_id}, url string, host string, paths array<string>, texts array<string>,"
+            " nodes array<string>, content array<boolean>, shown array<long>",
         ),
         "page_blocks",
     )

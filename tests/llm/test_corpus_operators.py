@@ -254,6 +254,22 @@ def test_wrappers_of_the_main_text_stay(spark):
     assert [row.text.split("\n") for row in found] == [story, story, story, [*story, "A teaser"]]
 
 
+def test_menus_go_and_articles_served_many_times_stay(spark):
+    menu = "".join(f"<li>{name}</li>" for name in ("Home", "News", "Sport", "Weather", "Contact"))
+    story = [sentence(12) for _ in range(5)]
+    page = "<div class=top>{}</div><div class=body>{}</div>"
+    text = lambda parts: "".join(f"<p>{part}</p>" for part in parts)
+    rows = [("http://few.example/", page.format(menu, text([sentence(9)]))) for _ in range(20)]
+    rows += [("http://many.example/", page.format(menu, text([sentence(9)]))) for _ in range(250)]
+    rows += [("http://copies.example/", page.format("", text(story)))] * 1000
+    table = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "page_id long, url string, html string")
+    for row in page_texts(table).collect():
+        if "copies" in row.url:
+            assert row.text.split("\n") == story
+        else:
+            assert "Sport" not in row.text and len(row.text.split()) == 9
+
+
 def test_url_rules_and_model(spark):
     rules = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow")]
     urls = ["http://A.Example.NET/en/1", "https://example.net/de", "http://notexample.net/en/", "http://net?x=/", "x", None, "http://x.org/a?b#c"]
