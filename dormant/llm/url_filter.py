@@ -12,6 +12,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dormant.llm.storage import stored
+
 #: The trees are fitted on at most this many labelled addresses.
 SAMPLE_ROWS = 50_000
 #: Suffixes with fewer labelled addresses are drawn towards the share of all addresses.
@@ -58,11 +60,14 @@ def suffix_of(url: Column) -> Column:
     return F.substring_index(host_of(url), ".", -2)
 
 
-def with_features(urls: DataFrame, suffixes: dict[str, float], share: float) -> DataFrame:
-    """``urls`` with the lexical features of its column ``url``; null counts as empty."""
+def with_features(urls: DataFrame, suffixes: DataFrame, share: float) -> DataFrame:
+    """``urls`` with the lexical features of its column ``url``; null counts as empty.
+
+    ``suffixes`` has each known ``url_suffix`` and its ``known_share`` of
+    blocked addresses; those of other suffixes get ``share``.
+    """
     url = F.coalesce(F.col("url"), F.lit(""))
     digits = F.length(F.regexp_replace(url, "[^0-9]", ""))
-    known = F.create_map(*[F.lit(one) for pair in suffixes.items() for one in pair]) if suffixes else None
     values = {
         "length": F.length(url),
         "depth": F.size(F.filter(F.split(path_of(url), "/"), lambda part: part != "")),
@@ -71,17 +76,18 @@ def with_features(urls: DataFrame, suffixes: dict[str, float], share: float) ->
         "parameters": F.when(url.contains("?"), F.size(F.split(F.regexp_extract(url, r"\?([^#]*)", 1), "&"))).otherwise(0),
         "hyphens": F.length(F.regexp_replace(host_of(url), "[^-]", "")),
         "host_labels": F.size(F.split(host_of(url), "[.]")),
-        "suffix_share": F.coalesce(F.get(F.array(known[suffix_of(url)]), F.lit(0)), F.lit(share)) if suffixes else F.lit(share),
+        "suffix_share": F.coalesce("known_share", F.lit(share)),
     }
-    return urls.withColumns({f"url_{name}": value.cast("double") for name, value in values.items()})
+    joined = urls.withColumn("url_suffix", suffix_of(url)).join(suffixes, "url_suffix", "left")
+    return joined.withColumns({f"url_{name}": value.cast("double") for name, value in values.items()})
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Fitted trees with the suffix statistics that they were fitted on."""
+    """Fitted trees with the suffix statistics of all labelled addresses."""
 
     trees: PipelineModel | None
-    suffixes: dict[str, float]
+    suffixes: DataFrame | None
     share: float
 
     def blocks(self, urls: DataFrame) -> DataFrame:
@@ -95,22 +101,22 @@ class UrlModel:
 def fit_urls(labelled: DataFrame, rounds: int = 10, depth: int = 4) -> UrlModel:
     """Fit the trees to ``url`` and ``blocked`` (boolean), on a bounded sample of the labelled addresses.
 
+    The share of blocked addresses under each suffix comes from all of them.
+
     Without addresses of both kinds there is nothing to tell apart, and every
     address gets the verdict of the labelled ones (allowed if there are none).
     """
-    sample = (
-        labelled.select("url", F.col("blocked").cast("int").alias("label"))
-        .dropna()
-        .orderBy(F.xxhash64("url"), "label")
-        .limit(SAMPLE_ROWS)
+    labelled = labelled.select("url", F.col("blocked").cast("int").alias("label")).dropna()
+    counts = stored(
+        labelled.groupBy(suffix_of(F.col("url")).alias("url_suffix")).agg(F.count("label").alias("n"), F.sum("label").alias("bad")),
+        "url_suffixes",
     )
-    statistics = sample.groupBy(suffix_of(F.col("url")).alias("suffix")).agg(F.count("label").alias("n"), F.sum("label").alias("bad"))
-    rows = statistics.orderBy(F.desc("n"), "suffix").limit(1000).collect()
-    total = sample.agg(F.count("label").alias("n"), F.sum("label").alias("bad")).first()
-    share = (total.bad or 0) / max(1, total.n)
-    suffixes = {row.suffix: (row.bad + PRIOR_ROWS * share) / (row.n + PRIOR_ROWS) for row in rows}
+    total = counts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
+    share = (total.bad or 0) / max(1, total.n or 0)
     if not 0 < share < 1:
-        return UrlModel(None, {}, share)
+        return UrlModel(None, None, share)
+    suffixes = counts.select("url_suffix", ((F.col("bad") + PRIOR_ROWS * share) / (F.col("n") + PRIOR_ROWS)).alias("known_share"))
+    sample = labelled.orderBy(F.xxhash64("url"), "label").limit(SAMPLE_ROWS)
     stages = [
         VectorAssembler(inputCols=[f"url_{name}" for name in LEXICAL], outputCol="url_features"),
         GBTClassifier(

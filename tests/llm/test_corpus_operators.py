@@ -273,7 +273,7 @@ def test_menus_go_and_articles_served_many_times_stay(spark):
 def test_url_rules_and_model(spark):
     rules = [Rule("net", "/", "block"), Rule("example.net", "/en/", "allow")]
     urls = ["http://A.Example.NET/en/1", "https://example.net/de", "http://notexample.net/en/", "http://net?x=/", "x", None, "http://x.org/a?b#c"]
-    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules, UrlModel(None, {}, 0.0)).orderBy("page_id").collect()
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules, UrlModel(None, None, 0.0)).orderBy("page_id").collect()
     assert [(row.host, row.path, row.rule, row.verdict) for row in rows] == [
         ("a.example.net", "/en/1", "example.net/en/", "allow"),
         ("example.net", "/de", "net/", "block"),
@@ -290,3 +290,14 @@ def test_url_trees_learn_from_labels(spark):
     model = fit_urls(spark.createDataFrame(urls, "url string, blocked boolean"), rounds=2)
     new = spark.createDataFrame([(1, "http://new.example/7?a=1&b=2&c=3"), (2, "http://new.example/8")], "page_id long, url string")
     assert [row.verdict for row in judge_urls(new, [], model).orderBy("page_id").collect()] == ["block", "allow"]
+
+
+def test_every_domain_keeps_its_labels(spark):
+    """Made-up domains, of which about half are blocked throughout; nothing else tells them apart."""
+    names = [f"{first}{second}.example" for first in WORDS[:40] for second in WORDS[40:80]]
+    bad = dict(zip(dict.fromkeys(names), RNG.choices([True, False], k=len(names))))
+    urls = [(f"http://{name}/{page}", blocked) for name, blocked in bad.items() for page in "abcd"]
+    model = fit_urls(spark.createDataFrame(urls, "url string, blocked boolean"), rounds=2)
+    new = spark.createDataFrame([(n, f"http://{name}/e") for n, name in enumerate(bad)], "page_id long, url string")
+    assert len(bad) > 1200
+    assert {row.host: row.verdict == "block" for row in judge_urls(new, [], model).collect()} == bad
