@@ -14,7 +14,6 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from heapq import nsmallest
 
 import numpy as np
 import pandas as pd
@@ -40,6 +39,9 @@ LEAST_RATIO = 12.0
 #: Words a worker remembers.
 MOST_WORDS = 500_000
 
+#: Odd factors that order 64-bit values in different ways.
+MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+
 PARTS = re.compile(r"\w+")
 
 
@@ -84,18 +86,27 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-np.clip(logit, -40, 40))))
 
 
+def likeness(text: str) -> str:
+    """A key that near-equal texts mostly share, and others don't: the least of their word 5-grams by several hashes."""
+    words = np.array([zlib.crc32(word.encode()) for word in text.lower().split()], np.uint64)
+    if not len(words):
+        return ""
+    count = max(1, len(words) - 4)
+    grams = np.zeros(count, np.uint64)
+    for place in range(min(5, len(words))):
+        grams = grams * MIXERS[0] + words[place : place + count]
+    return " ".join(str((grams * mixer).min()) for mixer in MIXERS)
+
+
 def distinct_samples(sample: DataFrame) -> DataFrame:
-    """One of each set of near-equal texts, so that a text copied often doesn't teach its own words."""
+    """One of each set of near-equal texts with one label, so that a text copied often doesn't teach its own words."""
 
-    def least_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            keys = [
-                " ".join(map(str, nsmallest(3, {zlib.crc32(word.encode()) for word in text.lower().split()})))
-                for text in texts(batch)
-            ]
+            keys = [likeness(text) for text in texts(batch)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.string())], ["text", "label", "key"])
 
-    return sample.select("text", "label").mapInArrow(least_words, "text string, label int, key string").dropDuplicates(["key"])
+    return sample.select("text", "label").mapInArrow(keyed, "text string, label int, key string").groupBy("key", "label").agg(F.min("text").alias("text"))
 
 
 def telling_features(sample: DataFrame) -> list[str]:

@@ -21,7 +21,7 @@ from dormant.llm.page_text import page_texts, read_page
 from dormant.llm.shingle_join import near_copies, one_of_each_class
 from dormant.llm.token_files import pack_ranks, read_token_files, unpack_ranks, write_token_files
 from dormant.llm.tokenizing import tokenizer_file
-from dormant.llm.toxicity import GROUPS, fit_toxicity
+from dormant.llm.toxicity import GROUPS, distinct_samples, fit_toxicity
 from dormant.llm.url_filter import Rule, UrlModel, fit_urls, judge_urls
 
 RNG = random.Random(5)
@@ -184,6 +184,17 @@ def test_toxicity_learns_insults_and_not_groups(spark):
     assert abs(model.weights.get(GROUPS[3], 0) - model.weights.get(GROUPS[1], 0)) < 1
 
 
+def test_only_near_equal_texts_with_one_label_are_merged(spark):
+    """The made-up texts share their most common words."""
+    common = " ".join(WORDS)
+    long = sentence(300)
+    apart = [(f"{common} {sentence(50)} {common[::-1]} {n}", n % 2) for n in range(20)]
+    apart = [(" ".join(RNG.sample(text.split(), len(text.split()))), label) for text, label in apart]
+    rows = [*apart, (long, 0), (long, 0), (long.upper(), 0), (long, 1), ("", 0), (None, 0), ("a b", 0), ("b a", 0)]
+    found = distinct_samples(spark.createDataFrame(rows, "text string, label int")).select("text", "label").collect()
+    assert sorted(map(tuple, found)) == sorted([*apart, (long.upper(), 0), (long, 1), ("", 0), ("a b", 0), ("b a", 0)])
+
+
 @pytest.mark.parametrize("rows,entries", [(15, 50_000), (600, 50_000), (3000, 9000)])
 def test_nearest_vectors(spark, monkeypatch, rows, entries):
     monkeypatch.setattr(nearest_module, "ENTRIES", entries)
