@@ -11,6 +11,9 @@ from dormant.llm.exact_dedup import exact_copies
 from dormant.llm.nearest import nearest
 from dormant.llm.packing import pack_documents
 from dormant.llm.page_text import page_texts
+from dormant.llm.ranked_search import search
+from dormant.llm.resampling import resample
+from dormant.llm.secrets import RANDOM, find_secrets
 from dormant.llm.shingle_join import near_copies
 from dormant.llm.storage import new_folder
 from dormant.llm.token_files import read_token_files, write_token_files
@@ -19,6 +22,7 @@ from dormant.llm.toxicity import fit_toxicity, labelled_sample, toxicity
 from dormant.llm.url_filter import Rule, fit_urls, judge_urls
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 END_ID = 2
 
 URL_RULES = [
@@ -106,3 +110,22 @@ def byte_pair_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of every document for resembling the benchmark, and the tenth of them that is drawn."""
+    return resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts by kind, a checksum of those found by pattern, and the places of all."""
+    found = find_secrets(table(spark, folder, "documents"), tokenizer_file(BYTE_RANKS))
+    count = lambda kind: F.size(F.filter("spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+    by_pattern = listed(F.filter("spans", lambda span: span.kind != RANDOM))
+    return found.select("doc_id", *map(count, ("assign", "access", "hex")), F.sha2(by_pattern, 256).alias("base_sha256"), listed("spans").alias("spans"))
