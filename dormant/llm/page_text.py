@@ -8,9 +8,11 @@ is the entropy of its layouts (presentation) and of its texts (content) over
 the pages, and branches of low importance are removed from each page.
 
 Elements that are declared to be something else than the article, such as
-navigation, forms or adverts, are removed from a page too, but only if they
-hold the smaller part of what is left of it: class names also say what a
-wrapper has beside the article.
+navigation, comments or adverts, are removed from a page too, however long,
+unless the page has its only heading or article element there. Class names
+also say what a wrapper has beside the article (``has-sidebar``), and forms may
+wrap whole pages; such elements are removed only if they hold the smaller part
+of what is left of the page.
 """
 
 from __future__ import annotations
@@ -29,8 +31,10 @@ from dormant.llm.batches import text_slices, texts
 from dormant.llm.storage import stored
 from dormant.llm.url_filter import host_of
 
-#: A branch is removed below this importance, if it is on at least so many different pages of its host.
-LEAST_IMPORTANCE, LEAST_PAGES = 0.2, 8
+#: A branch is removed below this importance.
+LEAST_IMPORTANCE = 0.2
+#: Importance is measured as if a host had so many further pages on which nothing is repeated, since few pages prove little.
+UNSEEN_PAGES = 4
 #: Weight of a node's content against its presentation.
 CONTENT_WEIGHT = 0.9
 #: Pages whose blocks a task unpacks at a time.
@@ -38,7 +42,7 @@ PAGES = 256
 
 #: Elements without a text of their own, elements that aren't the article, and elements within a line.
 SILENT = {"script", "style", "template", "noscript", "head", "title", "svg", "iframe", "object", "canvas", "math"}
-ASIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "textarea", "dialog", "menu"}
+ASIDE = {"nav", "header", "footer", "aside", "button", "select", "textarea", "dialog", "menu"}
 INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label",
     "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
@@ -56,10 +60,21 @@ DECLARED = re.compile(
 )
 
 
+#: Names that say what an element has beside or around it, or that it lists what was searched for.
+MENTIONED = re.compile(
+    r"^(?:has|with|no|without|is)[_-]|[_-](?:open|closed|on|off|enabled|disabled|results?|page|layout)$|content[_-]?sidebar|sidebar[_-]?content",
+    re.IGNORECASE,
+)
+#: What follows an element in a style path that is something else than the article, or that may be.
+OTHER, MAYBE_OTHER = "\t", " "
+#: The elements by which a page marks its article, as parts of a style path.
+MARKED = re.compile(r"/(?:h1|article|main)(?![^./\s])")
+
+
 class PageReader(HTMLParser):
     """Reads a page into blocks of text, each with the style path of the element around it.
 
-    In a path, a space follows each element that is declared to be something else than the article.
+    In a path, ``OTHER`` or ``MAYBE_OTHER`` follows elements declared to be something else than the article.
     """
 
     def __init__(self) -> None:
@@ -75,6 +90,8 @@ class PageReader(HTMLParser):
             self.blocks.append((self.open[-1][1] if self.open else "", text))
 
     def close(self) -> None:
+        if self.rawdata.startswith("<!"):  # a comment or declaration without an end
+            self.rawdata = ""
         super().close()
         self.end_block()
 
@@ -93,12 +110,22 @@ class PageReader(HTMLParser):
         named = " ".join(value or "" for name, value in attrs if name == "class").split()
         _, path, shows = self.open[-1] if self.open else ("", "", True)
         inside = any(one == "article" for one, _, _ in self.open)
-        aside = tag in ASIDE and not (tag == "header" and inside) or tag not in ("html", "body", "article", "main") and self.declared(attrs)
-        self.open.append((tag, "/".join([path, ".".join([tag, *named[:3]]) + " " * aside]), shows and tag not in SILENT))
+        mark = MAYBE_OTHER if tag == "form" else ""
+        if tag not in ("html", "body", "article", "main"):
+            mark = self.declared(attrs) or mark
+        if tag in ASIDE and not (tag == "header" and inside):
+            mark = OTHER
+        self.open.append((tag, "/".join([path, ".".join([tag, *named]) + mark]), shows and tag not in SILENT))
 
     @staticmethod
-    def declared(attrs: list[tuple[str, str | None]]) -> bool:
-        return any(name in ("class", "id", "role") and value and DECLARED.search(value) for name, value in attrs)
+    def declared(attrs: list[tuple[str, str | None]]) -> str:
+        """The mark of an element with these names; empty if they don't declare it."""
+        names = [one for name, value in attrs if name in ("class", "id", "role") for one in (value or "").split() if DECLARED.search(one)]
+        return (MAYBE_OTHER if all(map(MENTIONED.search, names)) else OTHER) if names else ""
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Pages have no marked sections; what looks like one is a comment up to the next ``>``."""
+        return self.parse_bogus_comment(i, report)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -127,17 +154,26 @@ def read_page(html: str) -> list[tuple[str, str]]:
 
 
 def main_blocks(blocks: list[tuple[str, str]]) -> list[tuple[str, str]]:
-    """``blocks`` without the declared branches that hold at most half of their text.
+    """``blocks`` without the branches that are something else than the article.
 
-    >>> main_blocks([("/div.has-sidebar /p", "The article"), ("/div.has-sidebar /div.sidebar /p", "More")])
+    >>> main_blocks([("/div.has-sidebar /p", "The article"), ("/div.has-sidebar /div.sidebar\\t/p", "More news than text")])
     [('/div.has-sidebar /p', 'The article')]
     """
-    declared = {path: [path[:end] for end, letter in enumerate(path) if letter == " "] for path, _ in blocks}
+    declared = {path: [path[: end + 1] for end, letter in enumerate(path) if letter in (OTHER, MAYBE_OTHER)] for path, _ in blocks}
     held: Counter[str] = Counter()
+    marked: Counter[str] = Counter()  # blocks with a mark below the branch
     for path, text in blocks:
         held.update(dict.fromkeys(declared[path], len(text)))
-    half = sum(len(text) for _, text in blocks) / 2
-    return [(path, text) for path, text in blocks if all(held[branch] > half for branch in declared[path])]
+        marked.update(branch for branch in declared[path] if MARKED.search(path, len(branch)))
+    half, all_marked = sum(len(text) for _, text in blocks) / 2, sum(MARKED.search(path) is not None for path, _ in blocks)
+
+    def stays(branch: str) -> bool:
+        if held[branch] <= half:
+            return False
+        return branch[-1] == MAYBE_OTHER or marked[branch] > 0 and marked[branch] == all_marked
+
+    kept = {branch: stays(branch) for branch in held}
+    return [(path, text) for path, text in blocks if all(kept[branch] for branch in declared[path])]
 
 
 def checksum(text: str) -> int:
@@ -172,15 +208,16 @@ def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def minor_branches(pages: DataFrame) -> DataFrame:
     """``host`` and ``minor``: the style paths whose importance on that host is low.
 
-    Over the m different pages of a host, a feature shared by k of them has the
-    entropy log(k) / log(m): 1 for a text that every page repeats, 0 for a text
-    of one page. Content importance is 1 less the mean entropy of a node's
-    texts. Presentation importance is the entropy of the layouts around it.
+    Over the m different pages of a host, with ``UNSEEN_PAGES`` among them, a
+    feature shared by k of them has the entropy log(k) / log(m): nearly 1 for a
+    text that every page repeats, 0 for a text of one page. Content importance
+    is 1 less the mean entropy of a node's texts. Presentation importance is
+    the entropy of the layouts around it.
     Pages with equal content count as one, so an article served under many
     addresses doesn't look like a template.
     """
     different = pages.select("host", F.arrays_zip("nodes", "content", "shown").alias("features")).distinct()
-    sizes = different.groupBy("host").agg(F.count("host").alias("m"))
+    sizes = different.groupBy("host").agg((F.count("host") + UNSEEN_PAGES).alias("m"))
     shared = (
         different.select("host", F.inline("features"))
         .groupBy("host", F.col("nodes").alias("path"), "content", "shown")
@@ -194,8 +231,7 @@ def minor_branches(pages: DataFrame) -> DataFrame:
     size = F.log("m")
     importance = CONTENT_WEIGHT * (1 - F.col("repeated") / size) + (1 - CONTENT_WEIGHT) * (F.log("n") - F.col("alike") / F.col("n")) / size
     return (
-        nodes.where(F.col("n") >= LEAST_PAGES)
-        .join(sizes, "host")
+        nodes.join(sizes, "host")
         .where(importance < LEAST_IMPORTANCE)
         .groupBy("host")
         .agg(F.collect_set("path").alias("minor"))
@@ -218,8 +254,11 @@ def page_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` (code points) of each page's main text.
 
     A block's white space is reduced to single spaces, and blocks are joined by
-    line breaks. A null or empty page has an empty text. Pages without a host
-    share one style tree. Only ``page_id``, ``url`` and ``html`` are read.
+    line breaks. A null or empty page has an empty text, and so has one that
+    holds nothing but menus and the like. Pages without a host share one style
+    tree. Repeated rows give a row each, and count as one page in the tree.
+    Broken markup is read as browsers do, and pages are read whole, however
+    long. Only ``page_id``, ``url`` and ``html`` are read.
     """
     page_id = f"page_id {pages.schema['page_id'].dataType.simpleString()}"
     read = stored(
