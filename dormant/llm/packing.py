@@ -32,7 +32,7 @@ class Limits:
     """What one sequence may hold."""
 
     tokens: int = 4096
-    segments: int = 64
+    segments: int = 512
     loss_tokens: int = 4096
 
 
@@ -74,10 +74,11 @@ class Packer:
     def place(self) -> list[tuple[Example, int, int, int]]:
         """Fill a sequence: (example, start, length, offset) of its pieces.
 
-        With fewer tokens left than a sequence holds, it is filled to a power
-        of two, a length at which sequences need no padding.
+        If the longest examples that one sequence may hold don't fill it, it is
+        filled to a power of two, a length at which sequences need no padding.
         """
-        size = min(self.limits.tokens, 1 << max(0, self.waiting().bit_length() - 1)) if self.waiting() < self.limits.tokens else self.limits.tokens
+        most = int(np.sort(self.needs[:, 0])[-self.limits.segments :].sum())
+        size = min(self.limits.tokens, 1 << most.bit_length() - 1)
         full = np.array([size, self.limits.segments, self.limits.loss_tokens], float)
         room, pieces = full.copy(), []
         while self.pool and (room > 0).all():
@@ -147,8 +148,9 @@ def pack_documents(
 
     Null texts count as empty and consist of the end id. Rows that share an id
     are packed as examples of their own. Every task packs the documents it
-    reads, so nothing is shuffled; its last few sequences are shorter, at
-    powers of two.
+    reads, so nothing is shuffled. Its last few sequences are shorter, at
+    powers of two, and so are those of examples too short to fill a sequence
+    within the limit on segments. Only ``doc_id``, ``text`` and ``prompt`` are read.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,8 @@ MOST_WORDS, LONGEST_WORD = 1_500_000, 40
 #: A space before a visible character, where a word ends.
 WORD_GAP = re.compile(r" (?=\S)")
 #: Between a letter or digit and a comma, full stop or line break, and after a single line break, no token goes on.
-SIGN_GAP = re.compile(r"(?<=[^\W_])(?=[.,\n])|(?<=\S\n)(?=[^\W_])")
+#: Excepted are letters that tokenizers may take apart into a letter and a mark: the dotted capital I, and Indic and later scripts.
+SIGN_GAP = re.compile(r"(?<=[^\W_\u0130\u0900-\U0010FFFF])(?=[.,\n])|(?<=\S\n)(?=[^\W_])")
 
 
 def tokenizer_file(name: str) -> str:

@@ -20,7 +20,7 @@ from dormant.llm.packing import Limits, pack_documents
 from dormant.llm.page_text import page_texts, read_page
 from dormant.llm.shingle_join import near_copies, one_of_each_class
 from dormant.llm.token_files import pack_ranks, read_token_files, unpack_ranks, write_token_files
-from dormant.llm.tokenizing import tokenizer_file
+from dormant.llm.tokenizing import WordEncoder, tokenizer_file
 from dormant.llm.toxicity import GROUPS, distinct_samples, fit_toxicity
 from dormant.llm.url_filter import Rule, UrlModel, fit_urls, judge_urls
 
@@ -92,6 +92,26 @@ def test_packing_places_every_token_once_within_the_limits(spark, limits):
         assert len(parts) <= limits.segments and sum(loss for _, _, loss in parts) <= limits.loss_tokens
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_word_by_word_encoding_equals_the_library(name):
+    """Texts of letters that change when lower-cased or composed, and of the signs at which words are cut."""
+    library, encoder = Tokenizer.from_file(tokenizer_file(name)), WordEncoder(tokenizer_file(name))
+    letters = [*"aZİıßẞÄǅΣςΩÅ\u212bक़\u0301\u0307ñ日ﬁⅣ½9", "ADİ", "don't", " ", " ", ".", ",", "\n", "\t", "_", "-", "\u00a0"]
+    for _ in range(20_000):
+        text = "".join(RNG.choices(letters, k=RNG.randint(1, 12)))
+        assert encoder.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+@pytest.mark.parametrize("words,limits", [(10, Limits()), (1, Limits()), (10, Limits(4096, 64, 4096))])
+def test_short_examples_leave_little_padding(spark, words, limits):
+    """A sequence is padded to its full length, unless its length is a power of two."""
+    docs = spark.createDataFrame([(number, "a " * words) for number in range(6000)] + [(-1, None)], "doc_id long, text string").coalesce(2)
+    pieces = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), 2, limits)
+    sizes = [row.size for row in pieces.groupBy("sequence_id").agg(F.sum("length").alias("size")).collect()]
+    padded = sum(size if size & (size - 1) == 0 else limits.tokens for size in sizes)
+    assert sum(sizes) == 6000 * (words + 1) + 1 and sum(sizes) > 0.95 * padded
+
+
 @pytest.mark.parametrize("bucket_rows", [4096, 4])
 def test_exact_copies(spark, monkeypatch, bucket_rows):
     monkeypatch.setattr(exact_dedup, "BUCKET_ROWS", bucket_rows)  # 4: buckets split, and the common texts overfill single hashes
@@ -265,6 +285,26 @@ def test_wrappers_of_the_main_text_stay(spark):
     assert [row.text.split("\n") for row in found] == [story, story, story, [*story, "A teaser"]]
 
 
+def test_asides_longer_than_the_article_go(spark):
+    story, others = sentence(8), "".join(f"<p>{sentence(20)}</p>" for _ in range(6))
+    pages = [
+        f'<article><h1>News</h1><p>{story}</p><section class="comments">{others}</section></article>',
+        f'<h1>News</h1><p>{story}</p><div id="comments"><article class="comment">{others}</article></div>',
+        f"<nav>{others}</nav><h1>News</h1><p>{story}</p><footer>{others}</footer>",
+        f'<body class="has-sidebar"><div class="with-sidebar"><h1>News</h1><p>{story}</p><aside>{others}</aside></div>',
+    ]
+    rows = [(n, f"http://{n}.example/", html, "x") for n, html in enumerate([*pages, f"<nav>{others}</nav>"])]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
+    assert [row.text for row in page_texts(table).orderBy("page_id").collect()] == [*[f"News\n{story}"] * 4, ""]
+
+
+def test_broken_markup_is_read():
+    assert read_page("<p>a<![foo[b]]>c<![if !IE]>d<![endif]><![[>e</p><![") == [("/p", "acde")]
+    parts = ["<", "<!", "<![", "<![foo[", "]]>", ">", "<p", "</p>", "<!--", "-->", "--!>", "&#x110000;", "&#0;", "&amp", "<div class", '="', "a", " ", "<script>", "</", "<?", "<!doctype", "\0"]
+    for _ in range(5000):
+        read_page("".join(RNG.choices(parts, k=RNG.randint(1, 15))))
+
+
 def test_menus_go_and_articles_served_many_times_stay(spark):
     menu = "".join(f"<li>{name}</li>" for name in ("Home", "News", "Sport", "Weather", "Contact"))
     story = [sentence(12) for _ in range(5)]
