@@ -10,8 +10,10 @@ session's checkpoint folder, and reuse them within the application.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +27,7 @@ from dormant.operators.backtest import (
     reactivation_backtest as _reactivation_backtest,
     with_outcome,
 )
+from dormant.operators.contacts import contacts_during_inactivity as _contacts_during_inactivity
 from dormant.operators.context import PeriodContext
 from dormant.operators.extracts import Extracts, ticket_category as _ticket_category
 from dormant.operators.ledger import LEDGER_STAGE, RUN_SCORE_SCHEMA, read_ledger, run_counts as _run_counts
@@ -39,7 +42,14 @@ from dormant.operators.profiling import (
     segment_profile_wide as _segment_profile_wide,
 )
 from dormant.operators.quality import quarantine_invalid_ids as _quarantine
+from dormant.operators.reach import product_reach as _product_reach, store_reach
 from dormant.operators.reconciliation import billing_reconciliation as _billing_reconciliation
+from dormant.operators.returns import (
+    fit_return_probability,
+    return_probability,
+    score_before_return as _score_before_return,
+    time_to_return as _time_to_return,
+)
 from dormant.operators.scaling import (
     Bounds,
     approx_percentile_bounds,
@@ -76,6 +86,7 @@ from dormant.plans.inference import (
     PRIORITIES_STAGE,
     PRIORITY_SCHEMA,
     RUN_SCORES_STAGE,
+    apply_model,
     backfill_scores as _backfill_scores,
     export_reports as _export_reports,
     monthly_scoring_run as _monthly_scoring_run,
@@ -88,11 +99,10 @@ from dormant.plans.training import (
     fit_score_model as _fit_score_model,
     train_model_version as _train_model_version,
     training_features,
-    training_path,
     training_scores,
 )
 from dormant.session import path_exists, source_key, unique_name, work_root
-from dormant.sources.model_store import load_model, registry_view, version_exists
+from dormant.sources.model_store import load_model, registry_view, training_outputs, version_exists
 from dormant.sources.stage import latest_period as _latest_period, period_path, read_period, stage_counts
 from dormant.sources.tables import TABLE_NAMES, Sources, load_sources, month_snapshot
 from dormant.streaming.counts import partition_count_stream as _partition_count_stream
@@ -107,6 +117,7 @@ TEST_VERSION = "v_test"
 PROFILE_MONTH = Month.parse("202608")
 #: Far enough back that the six months after it are known.
 BACKTEST_DAY = dt.date(2026, 3, 15)
+FOLLOWED_RUNS = tuple(dt.date(2026, month, 15) for month in range(3, 9))
 HISTORY = (Month.parse("202505"), Month.parse("202609"))
 
 
@@ -406,6 +417,19 @@ def inactivity_spells(spark: SparkSession, source_dir: str) -> DataFrame:
     return _inactivity_spells(_sources(spark, source_dir), *HISTORY)
 
 
+def contacts_during_inactivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tickets and withdrawal requests that fall into each member's periods of inactivity."""
+    return _contacts_during_inactivity(_sources(spark, source_dir), *HISTORY)
+
+
+def product_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Members that each product group reached in any range of months, from one stored summary a month."""
+    root, holdings = _root(spark, source_dir, "reach", unique_name("run")), _sources(spark, source_dir).holdings
+    for index in range(HISTORY[0].index, HISTORY[1].index + 1):
+        store_reach(holdings, root, Month(index))
+    return _product_reach(spark, root)
+
+
 def product_group_churn(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members that each product group gains, keeps and loses per month."""
     return _product_group_churn(_sources(spark, source_dir).holdings)
@@ -561,6 +585,38 @@ def learned_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     return _learned_weights(_backtest_outcomes(spark, source_dir), DEFAULT_SPEC)
 
 
+def _followed_runs(spark: SparkSession, source_dir: str) -> dict[dt.date, DataFrame]:
+    """Scores of six monthly runs on the version trained at the first one."""
+    model, _ = trained_version(spark, source_dir, BACKTEST_DAY)
+    with ThreadPoolExecutor(max_workers=3) as pool:  # the months don't depend on each other
+        features = list(pool.map(lambda day: cached_features(spark, source_dir, day), FOLLOWED_RUNS))
+    return {day: apply_model(some, model) for day, some in zip(FOLLOWED_RUNS, features)}
+
+
+def score_before_reactivation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The last score that each returning member had before the return."""
+    return _score_before_return(_followed_runs(spark, source_dir), _sources(spark, source_dir).reactivations)
+
+
+def time_to_reactivation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of members still inactive one to six months after their first score, by segment."""
+    return _time_to_return(_followed_runs(spark, source_dir), _sources(spark, source_dir).reactivations, Month.of(SCORING_DAY))
+
+
+def reactivation_probability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each member of a monthly run is to return within half a year, judged by an earlier run.
+
+    The function from scores to probabilities is stored with the model version.
+    """
+    model, models = trained_version(spark, source_dir, BACKTEST_DAY)
+    path = f"{training_outputs(spark, models, model.version)}/return_probability"
+    if not path_exists(spark, path):
+        month = Month.of(BACKTEST_DAY)
+        scores = training_scores(spark, models, model.version, month.period)
+        fit_return_probability(with_outcome(scores, _sources(spark, source_dir).reactivations, month)).save(path)
+    return return_probability(apply_model(cached_features(spark, source_dir, SCORING_DAY), model), IsotonicRegressionModel.load(path))
+
+
 def _training_high(spark: SparkSession, source_dir: str) -> tuple[DataFrame, ScoreModel]:
     scores, features, model = _training(spark, source_dir)
     return with_priority_index(_high_segment_features(scores, features), model), model
@@ -818,7 +874,7 @@ def export_reports(spark: SparkSession, source_dir: str) -> DataFrame:
     _, models = trained_version(spark, source_dir)
     period = Month.of(SCORING_DAY).period
     train_period = Month.of(TRAINING_DAY).period
-    tpath = training_path(models, model.version)
+    tpath = training_outputs(spark, models, model.version)
     from dormant.operators.profiling import PROFILE_COLUMNS
 
     rep_schema = T.StructType(

@@ -348,9 +348,3 @@ class Extracts:
             "inactivity": self.inactivity,
             "clv": self.clv,
         }
-
-    def persist(self) -> "Extracts":
-        """Keep the extracts reused by several features."""
-        for name in ("profile_survivors", "demographics_survivors"):
-            getattr(self, name).persist(StorageLevel.MEMORY_AND_DISK)
-        return self

@@ -109,20 +109,37 @@ def _numeric_stats(long: DataFrame) -> DataFrame:
     )
 
 
+def _numeric_stats_and_modes(long: DataFrame) -> DataFrame:
+    """``_numeric_stats`` with the most frequent rounded value, ties going to the smallest.
+
+    Values are summed up by their rounded value first, so everything comes
+    from one scan and the shuffled rows are different values, not members.
+    """
+    by_value = long.groupBy("variable", "segment", F.round("value", MODE_DECIMALS).alias("rounded")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count("value").alias("filled"),
+        F.sum("value").alias("total"),
+        F.count_if(F.col("value") != 0).alias("nonzero"),
+    )
+    first = F.min(F.when(F.col("filled") > 0, F.struct((-F.col("rows")).alias("rarity"), F.col("rounded").alias("mode"))))
+    return by_value.groupBy("variable", "segment").agg(
+        F.sum("filled").alias("n"),
+        F.try_divide(F.sum("total"), F.sum("filled")).alias("mean"),
+        (F.sum("nonzero") / F.sum("rows")).alias("nonzero_share"),
+        first["mode"].alias("mode_num"),
+    )
+
+
 def segment_profile(swf: DataFrame) -> DataFrame:
     """Per variable and segment: count, mode, median, mean and non-zero share."""
     rows = swf.where(F.col("segment").isNotNull())
     long = _long(rows, NUMERIC_VARIABLES)
-    stats = _numeric_stats(long)
+    stats = _numeric_stats_and_modes(long)
     medians = exact_quantiles(long, ["variable", "segment"], "value", [0.5]).select(
         "variable", "segment", F.col("quantile").alias("median")
     )
-    modes = _mode(long.withColumn("value", F.round("value", MODE_DECIMALS)), "value").withColumnRenamed(
-        "mode", "mode_num"
-    )
     numeric = (
         stats.join(medians, ["variable", "segment"], "left")
-        .join(modes, ["variable", "segment"], "left")
         .select(
             "variable", "segment", F.col("n").cast("long"), "median", "mean", "nonzero_share", "mode_num",
             F.lit(None).cast("string").alias("mode_text"),

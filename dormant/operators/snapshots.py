@@ -38,10 +38,10 @@ def union_by_name(frames: Iterable[DataFrame], allow_missing: bool = False) -> D
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=allow_missing), frames)
 
 
-def _member_rows(sources: Sources, first: Month | None, last: Month | None) -> DataFrame:
-    """(source, load month index, raw member id) of every counted row of the scored sources."""
+def _member_rows(sources: Sources, first: Month | None, last: Month | None, names: Iterable[str] = SCORED_SOURCES) -> DataFrame:
+    """(source, load month index, raw member id) of every counted row of the named sources."""
     parts = []
-    for name in SCORED_SOURCES:
+    for name in names:
         df = sources[name]
         if first is not None and last is not None:
             df = df.where(month_window("loaded_at", first, last))
@@ -58,9 +58,9 @@ def _member_rows(sources: Sources, first: Month | None, last: Month | None) -> D
 
 
 def partition_counts(
-    sources: Sources, first: Month | None = None, last: Month | None = None
+    sources: Sources, first: Month | None = None, last: Month | None = None, names: Iterable[str] = SCORED_SOURCES
 ) -> DataFrame:
-    """Distinct raw member ids per scored source and load month (holdings: held rows only).
+    """Distinct raw member ids per source and load month (holdings: held rows only).
 
     Counts are over the whole load, not normalised and not restricted to a
     population. Months without rows have no row. The distinct count is planned
@@ -68,7 +68,7 @@ def partition_counts(
     spread over many tasks.
     """
     counted = (
-        _member_rows(sources, first, last)
+        _member_rows(sources, first, last, names)
         .groupBy("source", "month_index")
         .agg(F.count_distinct("member_id").alias("n_members"))
     )
@@ -138,11 +138,12 @@ def resolve_partition_frame(
     """Per source group, the newest complete month among ``ideal``, ``ideal-1``, ..., ``ideal-max_steps_back``.
 
     A group's month passes when every source of the group passes. Groups with
-    no passing candidate get a null ``resolved_period``.
+    no passing candidate get a null ``resolved_period``. Only the tables of
+    ``groups`` are read.
     """
     oldest = ideal - max_steps_back
     names = sorted({s for members in groups.values() for s in members})
-    counts = partition_counts(sources, oldest - 1, ideal)
+    counts = partition_counts(sources, oldest - 1, ideal, names)
     spark = counts.sparkSession
     grid = spark.range(1).select(F.explode(F.array(*[F.lit(s) for s in names])).alias("source")).select(
         "source", F.explode(F.sequence(F.lit(oldest.index - 1), F.lit(ideal.index))).alias("month_index")

@@ -72,6 +72,8 @@ def extract_raw_snapshot(ex: Extracts, root: str) -> DataFrame:
             ex.__dict__[name] = stored
     for name in ("profile_survivors", "demographics_survivors"):
         ex.__dict__.pop(name, None)
+    if (held := ex.__dict__.pop("held_groups", None)) is not None:
+        held.unpersist()
     ex.stored = True
     counts = [
         stored.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("extract"), F.col("rows").cast("long"))

@@ -1,10 +1,10 @@
 """Training: raw sources to a new, write-once model version.
 
 Everything a version produces (raw extracts, features, training scores,
-segment profiles, histogram, ranked High list) is written to a private
-staging folder first. Only when every fit has succeeded is the model stored
-and the staging folder renamed to the version's training folder, so a failed
-run leaves no version behind and can simply be run again.
+segment profiles, histogram, ranked High list) is written to a folder of its
+own. The model is stored last and names that folder, so a version never lacks
+its outputs, and a run that stops earlier leaves no version behind and can
+simply be run again.
 """
 
 from __future__ import annotations
@@ -27,29 +27,14 @@ from dormant.operators.profiling import (
 from dormant.operators.scoring import DEFAULT_SPEC, ScoreModel, ScoreSpec, fit_model, fit_priority_cuts
 from dormant.plans.extract import build_and_store_features, extract_raw_snapshot
 from dormant.plans.outreach import high_segment_features, ranked, with_priority, with_priority_index
-from dormant.session import path_exists, unique_name
-from dormant.sources.model_store import VersionExistsError, save_model, version_exists
+from dormant.session import unique_name
+from dormant.sources.model_store import VersionExistsError, save_model, training_outputs, version_exists
 from dormant.sources.stage import read_period, write_period
 from dormant.sources.tables import Sources
 
 SCORES_STAGE = "scores"
 
 
-def training_path(root: str, version: str) -> str:
-    return f"{root.rstrip('/')}/training/{version}"
-
-
-def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    s = jvm.org.apache.hadoop.fs.Path(src)
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    fs = s.getFileSystem(conf)
-    fs.mkdirs(d.getParent())
-    if not fs.rename(s, d):
-        raise OSError(f"could not move {src} to {dst}")
-
-
 def fit_score_model(features: DataFrame, spec: ScoreSpec, version: str, root: str) -> tuple[ScoreModel, DataFrame]:
     """Fit scalers and segment cuts, write the labelled training scores, return model and stored scores."""
     model, labelled = fit_model(features, spec, version)
@@ -98,27 +83,24 @@ def train_model_version(
     spec.validate()
     if version_exists(spark, models_root, version):
         raise VersionExistsError(f"model version {version} already exists")
-    final = training_path(models_root, version)
-    if path_exists(spark, final):
-        raise VersionExistsError(f"training output of version {version} already exists")
-    staging = f"{models_root.rstrip('/')}/training/_staging/{unique_name(version)}"
+    outputs = f"training/{version}/{unique_name('run')}"
+    root = f"{models_root.rstrip('/')}/{outputs}"
     ctx = PeriodContext(sources, as_of)
     ex = Extracts(ctx)
-    extract_raw_snapshot(ex, staging).collect()
-    features = build_and_store_features(ex, staging)
-    model, scores = fit_score_model(features, spec, version, staging)
+    extract_raw_snapshot(ex, root).collect()
+    features = build_and_store_features(ex, root)
+    model, scores = fit_score_model(features, spec, version, root)
     # The segment reports and the priority terciles read the same stored
     # tables and do not depend on each other: run them as concurrent jobs.
     with ThreadPoolExecutor(max_workers=2) as pool:
-        reports = pool.submit(characterize, scores, features, model.segment_cuts, staging, ctx.period)
-        priority = pool.submit(train_priority, scores, features, model, staging, ctx.period)
+        reports = pool.submit(characterize, scores, features, model.segment_cuts, root, ctx.period)
+        priority = pool.submit(train_priority, scores, features, model, root, ctx.period)
         reports.result()
         cuts, _ = priority.result()
     model = replace(model, priority_cuts=cuts)
-    save_model(spark, models_root, model)
-    _rename(spark, staging, final)
+    save_model(spark, models_root, model, outputs)
     ctx.release()
-    return read_period(spark, final, SCORES_STAGE, ctx.period, scores.schema).select(*scores.columns)
+    return read_period(spark, root, SCORES_STAGE, ctx.period, scores.schema).select(*scores.columns)
 
 
 def training_scores(spark: SparkSession, models_root: str, version: str, period: str) -> DataFrame:
@@ -126,10 +108,10 @@ def training_scores(spark: SparkSession, models_root: str, version: str, period:
 
     schema = RUN_SCORE_SCHEMA
     cols = [c for c in schema.fieldNames() if c != "version"]
-    return read_period(spark, training_path(models_root, version), SCORES_STAGE, period, schema, cols)
+    return read_period(spark, training_outputs(spark, models_root, version), SCORES_STAGE, period, schema, cols)
 
 
 def training_features(spark: SparkSession, models_root: str, version: str, period: str) -> DataFrame:
     from dormant.operators.features import FEATURE_SCHEMA
 
-    return read_period(spark, training_path(models_root, version), "features", period, FEATURE_SCHEMA)
+    return read_period(spark, training_outputs(spark, models_root, version), "features", period, FEATURE_SCHEMA)

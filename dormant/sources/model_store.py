@@ -4,6 +4,7 @@ A version stores every variable's scaler and bounds, the dimension weights,
 the segment and priority cuts and the whole specification (including the CLV
 order), so applying a version never depends on live configuration. Saving an
 existing version fails and leaves it untouched; loading a missing one fails.
+A version also names the folder that holds the outputs of its training.
 """
 
 from __future__ import annotations
@@ -43,6 +44,9 @@ MODEL_SCHEMA = T.StructType(
     ]
 )
 
+#: The item whose text names the training's outputs.
+OUTPUTS = "training_outputs"
+
 REGISTRY_COLUMNS = ("version", "item", "dimension", "scaler", "inverted", "weight", "lo", "hi")
 
 
@@ -90,13 +94,19 @@ def model_rows(model: ScoreModel) -> list[tuple]:
     return rows
 
 
-def save_model(spark: SparkSession, root: str, model: ScoreModel) -> str:
-    """Store a version once; an existing version is refused before anything is written."""
+def save_model(spark: SparkSession, root: str, model: ScoreModel, outputs: str | None = None) -> str:
+    """Store a version once; an existing version is refused before anything is written.
+
+    ``outputs`` is the folder of the training's outputs, relative to ``root``.
+    """
     path = version_path(root, model.version)
     if path_exists(spark, path):
         raise VersionExistsError(f"model version {model.version} already exists")
     model.spec.validate()
-    df = spark.createDataFrame(model_rows(model), MODEL_SCHEMA)
+    rows = model_rows(model)
+    if outputs is not None:
+        rows.append((OUTPUTS, *[None] * 9, outputs))
+    df = spark.createDataFrame(rows, MODEL_SCHEMA)
     df.coalesce(1).write.mode("errorifexists").parquet(path)
     return path
 
@@ -109,6 +119,14 @@ def model_table(spark: SparkSession, root: str, version: str) -> DataFrame:
     return spark.read.schema(MODEL_SCHEMA).parquet(path).withColumn("version", F.lit(version))
 
 
+def training_outputs(spark: SparkSession, root: str, version: str) -> str:
+    """The folder of a version's training outputs."""
+    row = model_table(spark, root, version).where(F.col("item") == OUTPUTS).first()
+    if row is None:
+        raise MissingVersionError(f"model version {version} was stored without training outputs")
+    return f"{root.rstrip('/')}/{row['spec_json']}"
+
+
 def load_model(spark: SparkSession, root: str, version: str) -> ScoreModel:
     """Read a version back into parameters (a few dozen rows)."""
     rows = model_table(spark, root, version).collect()
@@ -128,5 +146,5 @@ def load_model(spark: SparkSession, root: str, version: str) -> ScoreModel:
 
 def registry_view(spark: SparkSession, root: str, version: str) -> DataFrame:
     """The version as a table: one row per variable, plus segment and priority cuts."""
-    table = model_table(spark, root, version).where(F.col("item") != "specification")
+    table = model_table(spark, root, version).where(~F.col("item").isin("specification", OUTPUTS))
     return table.orderBy(F.coalesce("position", F.lit(10_000)), "item").select(*REGISTRY_COLUMNS)

@@ -87,6 +87,7 @@ EXTRA_JOBS = {
     "scale_zero_inflated": jobs.scale_zero_inflated,
     "scale_ordinal": jobs.scale_ordinal,
     "dimension_mean": jobs.dimension_mean,
+    "contacts_during_inactivity": jobs.contacts_during_inactivity,
 }
 
 
