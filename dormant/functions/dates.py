@@ -78,6 +78,11 @@ def ntz(value: dt.date | dt.datetime) -> Column:
     return F.to_timestamp_ntz(F.lit(text))
 
 
+def ntz_micros(column: str | Column) -> Column:
+    """Microseconds from 1970 to a timestamp without zone, whatever the session's zone."""
+    return F.timestamp_diff("MICROSECOND", ntz(dt.date(1970, 1, 1)), F.col(column) if isinstance(column, str) else column)
+
+
 def month_window(column: str | Column, first: Month, last: Month) -> Column:
     """Rows whose timestamp falls in months ``first``..``last`` inclusive.
 

@@ -30,7 +30,9 @@ from dormant.operators.backtest import (
 from dormant.operators.contacts import contacts_during_inactivity as _contacts_during_inactivity
 from dormant.operators.context import PeriodContext
 from dormant.operators.extracts import Extracts, ticket_category as _ticket_category
+from dormant.operators.history import add_month, membership_history as _membership_history
 from dormant.operators.ledger import LEDGER_STAGE, RUN_SCORE_SCHEMA, read_ledger, run_counts as _run_counts
+from dormant.operators.losses import losses_before_inactivity as _losses_before_inactivity
 from dormant.operators.population import inactivity_spells as _inactivity_spells, population_trend as _population_trend
 from dormant.operators.product_churn import product_group_churn as _product_group_churn
 from dormant.operators.profiling import (
@@ -43,7 +45,7 @@ from dormant.operators.profiling import (
 )
 from dormant.operators.quality import quarantine_invalid_ids as _quarantine
 from dormant.operators.reach import product_reach as _product_reach, store_reach
-from dormant.operators.reconciliation import billing_reconciliation as _billing_reconciliation
+from dormant.operators.reconciliation import billing_by_segment as _billing_by_segment, billing_reconciliation as _billing_reconciliation
 from dormant.operators.returns import (
     fit_return_probability,
     return_probability,
@@ -422,6 +424,25 @@ def contacts_during_inactivity(spark: SparkSession, source_dir: str) -> DataFram
     return _contacts_during_inactivity(_sources(spark, source_dir), *HISTORY)
 
 
+def membership_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every member's status history, built up from one monthly load after another."""
+    root, membership = _root(spark, source_dir, "history", unique_name("run")), _sources(spark, source_dir).membership
+    for index in range(HISTORY[0].index, HISTORY[1].index + 1):
+        add_month(membership, root, Month(index))
+    return _membership_history(spark, root)
+
+
+def losses_before_inactivity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What members give up, and in what order, in the half year before they become inactive."""
+    return _losses_before_inactivity(_sources(spark, source_dir), *HISTORY)
+
+
+def billing_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Billed and paid amounts by period, concept and the members' segment in the training batch, with all subtotals."""
+    scores, _, _ = _training(spark, source_dir)
+    return _billing_by_segment(_sources(spark, source_dir), scores)
+
+
 def product_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     """Members that each product group reached in any range of months, from one stored summary a month."""
     root, holdings = _root(spark, source_dir, "reach", unique_name("run")), _sources(spark, source_dir).holdings

@@ -88,6 +88,7 @@ EXTRA_JOBS = {
     "scale_ordinal": jobs.scale_ordinal,
     "dimension_mean": jobs.dimension_mean,
     "contacts_during_inactivity": jobs.contacts_during_inactivity,
+    "membership_history": jobs.membership_history,
 }
 
 
