@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dormant.llm import exact_dedup, nearest as nearest_module, shingle_join
+from dormant.llm import class_model, exact_dedup, nearest as nearest_module, shingle_join
 from dormant.llm.byte_pairs import encode_and_decode
 from dormant.llm.class_model import exchange, score_texts
 from dormant.llm.components import components
@@ -183,6 +186,43 @@ def test_class_model_beats_single_words_on_held_out_texts(spark):
     assert next(row for row in rows if row.doc_id == 400).n_tokens == 1
 
 
+@pytest.mark.parametrize("frequent", [1 << 17, 20])
+def test_single_word_scores_equal_brute_force(spark, monkeypatch, frequent):
+    """With few frequent words, most are joined to the texts."""
+    monkeypatch.setattr(class_model, "FREQUENT", frequent)
+    texts = [None, "", " ", "Über über\x1cA\u00a0a", "new words here", "a " * 300_000, *(sentence(RNG.randint(1, 60)) for _ in range(120))]
+    texts += texts[-5:]
+    docs = spark.createDataFrame([(n, text, "x", n) for n, text in enumerate(texts)], "doc_id long, text string, word string, uses long").repartition(3)
+
+    def split(text):
+        small = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+        return [*re.findall(r"[^\x20\x09-\x0D]+", small), None]
+
+    uses = Counter(word for number, text in enumerate(texts) if number % 4 for word in split(text))
+    rows = score_texts(docs, F.col("doc_id") % 4 != 0).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        words = split(texts[row.doc_id])
+        known = sum(uses[word] > 0 for word in words)
+        assert (row.held_out, row.n_tokens, row.n_known, row.train_tokens) == (row.doc_id % 4 == 0, len(words), known, uses.total())
+        assert row.base_score == pytest.approx(sum(math.log10((uses[word] + 1) / (uses.total() + len(uses) + 1)) for word in words))
+        assert row.score < 0
+    assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+    assert score_texts(docs.limit(3), F.lit(False)).where("n_known = 0 AND score < 0").count() == 3
+
+
+def test_rare_words_join_the_class_of_their_neighbourhood(spark, monkeypatch):
+    """Made-up words that occur once each, in the places of one of two kinds of frequent words."""
+    monkeypatch.setattr(class_model, "sizes", lambda total: (21, 4))
+    texts = [" ".join(f"{kind}{RNG.randint(0, 9)}" for _ in range(10) for kind in "ab") for _ in range(300)]
+    texts += [f"a1 b2 a3 rare{n} a5 b6" if n % 2 else f"b1 a2 b3 rare{n} b5 a6" for n in range(40)]
+    model = class_model.learn(spark.createDataFrame([(text,) for text in texts], "text string"))
+    of = {row.word.decode(): row["class"] for row in model.words.collect()}
+    assert len(of) == model.distinct == 61 and model.words.agg(F.sum("uses")).first()[0] == model.total
+    neighbours = [{of[f"{kind}{n}"] for n in range(10)} for kind in "ba"]
+    assert sum(of[f"rare{n}"] in neighbours[1 - n % 2] for n in range(40)) >= 38
+
+
 def test_exchange_finds_alternating_classes():
     bigrams = np.zeros((9, 9))
     bigrams[:4, 4:8] = bigrams[4:8, :4] = 10
