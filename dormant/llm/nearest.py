@@ -2,9 +2,11 @@
 
 Each table turns the vectors by fast pseudo-rotations (random signs and a
 Hadamard transform, three times) and files a vector under the signed axis it
-is nearest to. A query probes, in every table, the axes nearest to it until
-the buckets hold enough candidates, and the candidates are ranked by their
-exact inner product.
+is nearest to, together with the nearest of some signed axes of a second
+rotation. The more vectors there are, the more of these are used, so buckets
+get finer and a query compares a smaller share of the table. A query probes, in
+every table, the buckets nearest to it until they hold enough candidates, and
+the candidates are ranked by their exact inner product.
 
 How many candidates are enough depends on the vectors and grows with their
 number. It is measured: the true neighbours of some queries are found by
@@ -25,15 +27,16 @@ from dormant.llm.batches import key_runs
 from dormant.llm.storage import stored
 
 #: Hash tables, and entries that a query looks at in all of them together, or more if its neighbours lie deeper.
-TABLES, ENTRIES = 8, 50_000
+TABLES, ENTRIES = 8, 20_000
 #: Share of the true neighbours to find, and queries on which the depth for it is measured.
 RECALL, MEASURED = 0.95, 256
 #: Vectors of a bucket that meet its queries in one task; larger buckets are split.
 BLOCK = 4096
 #: Queries multiplied at a time.
-QUERIES = 512
+QUERIES = 128
 
-LOCATED = "table long, axis long, block long, vec_id long, vector binary"
+#: ``seconds`` has a bit for each axis of the second rotation: a vector's own, and those that a query looks at.
+LOCATED = "table long, axis long, block long, seconds binary, vec_id long, vector binary"
 
 
 def rotated(vectors: np.ndarray, table: int) -> np.ndarray:
@@ -59,6 +62,27 @@ def axes(turned: np.ndarray) -> np.ndarray:
     return np.concatenate([turned, -turned], axis=1)
 
 
+def second_axes(rows: int, width: int) -> int:
+    """How many signed axes of the second rotation tell vectors apart: a power of two that grows with the root of the table.
+
+    >>> [second_axes(rows, 64) for rows in (10, 1000, 40_000, 200_000, 10**9)]
+    [1, 4, 32, 64, 128]
+    """
+    return min(2 << max(0, width - 1).bit_length(), 1 << int(np.log2(max(1.0, rows**0.5 / 6))))
+
+
+def closeness(vectors: np.ndarray, table: int, second: int) -> list[np.ndarray]:
+    """Closeness of the rows of ``vectors`` to the signed axes of a table's two rotations."""
+    first = axes(rotated(vectors, table))
+    return [first, axes(rotated(vectors, TABLES + table)[:, : second // 2]) if second > 1 else np.zeros((len(vectors), 1))]
+
+
+def bucket_of(vectors: np.ndarray, table: int, second: int) -> np.ndarray:
+    """The bucket of each row of ``vectors``, which all have one length."""
+    one, other = (near.argmax(axis=1) for near in closeness(vectors, table, second))
+    return one * second + other
+
+
 def usable(vector: str) -> str:
     """SQL condition: the vector isn't null or zero and holds finite numbers only."""
     finite = f"forall({vector}, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))"
@@ -70,34 +94,43 @@ def matrix(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), "<f8").reshape(len(column), -1)
 
 
-def located(table: int, axis: np.ndarray, block: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
+def located(table: int, axis: np.ndarray, block: np.ndarray, seconds: np.ndarray, batch: pa.RecordBatch) -> pa.RecordBatch:
     """Rows of ``batch`` under their places in a table."""
     places = [pa.array(np.full(len(axis), table)), pa.array(axis), pa.array(block)]
-    return pa.RecordBatch.from_arrays([*places, batch.column("vec_id"), batch.column("vector")], ["table", "axis", "block", "vec_id", "vector"])
+    places.append(pa.array([bits.tobytes() for bits in np.packbits(seconds, axis=1)], pa.binary()))
+    names = ["table", "axis", "block", "seconds", "vec_id", "vector"]
+    return pa.RecordBatch.from_arrays([*places, batch.column("vec_id"), batch.column("vector")], names)
+
 
+def second_bits(batch: pa.RecordBatch) -> np.ndarray:
+    """``seconds`` of rows as a table of 0 and 1."""
+    packed = np.frombuffer(b"".join(batch.column("seconds").to_pylist()), np.uint8)
+    return np.unpackbits(packed.reshape(batch.num_rows, -1), axis=1)
 
-def entries_ahead(values: np.ndarray, table: int, held: np.ndarray) -> np.ndarray:
-    """By query and axis of a table: the entries that the query looks at before those of that axis."""
-    order = np.argsort(-axes(rotated(values, table)), axis=1, kind="stable")
+
+def entries_ahead(values: np.ndarray, table: int, second: int, held: np.ndarray) -> np.ndarray:
+    """By query and bucket of a table: the entries that the query looks at before those of that bucket."""
+    one, other = closeness(values, table, second)
+    order = np.argsort(-(one[:, :, None] + other[:, None, :]).reshape(len(values), -1), axis=1, kind="stable")
     found = held[order]
     ahead = np.empty_like(found)
     np.put_along_axis(ahead, order, np.cumsum(found, axis=1) - found, axis=1)
     return ahead
 
 
-def probing_depth(rows: DataFrame, sizes: np.ndarray, k: int) -> int:
+def probing_depth(rows: DataFrame, sizes: np.ndarray, second: int, k: int) -> int:
     """Entries to look at in each table so that ``RECALL`` of the ``k`` true neighbours are met.
 
     ``rows`` has ``vec_id``, ``is_query`` and ``vector``; ``sizes`` holds the
-    entries under each axis of each table.
+    entries in each bucket of each table.
     """
     some = rows.where("is_query").orderBy(F.xxhash64("vec_id"), "vec_id").limit(MEASURED).select("vec_id", "vector").toArrow()
     if not some.num_rows:
         return 0
     asked, values = some.column("vec_id").to_numpy(), matrix(some.column("vector"))
-    ahead = [entries_ahead(values, table, held) for table, held in enumerate(sizes)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ahead = [entries_ahead(values, table, second, held).astype(np.int32) for table, held in enumerate(sizes)]
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -108,7 +141,7 @@ def probing_depth(rows: DataFrame, sizes: np.ndarray, k: int) -> int:
             depth = np.full(best.shape, np.iinfo(int).max)
             unit = others / np.linalg.norm(others, axis=1, keepdims=True)
             for table in range(TABLES):
-                axis = axes(rotated(unit, table)).argmax(axis=1)
+                axis = bucket_of(unit, table, second)
                 depth = np.minimum(depth, np.take_along_axis(ahead[table], axis[best], axis=1))
             score = np.take_along_axis(scores, best, axis=1).ravel()
             other = score > -np.inf
@@ -137,10 +170,9 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20) -> DataFrame:
     part, nor do rows without an id. Ids are taken as unique: of rows that
     share one, the nearest counts.
 
-    A query looks at ``ENTRIES`` table entries or more. So up to
-    ``ENTRIES / TABLES`` vectors every vector is a candidate and the result is
-    exact. Beyond that it is approximate, and queries look as deep as it takes
-    to find about ``RECALL`` of the neighbours, whatever the number of vectors.
+    The result is approximate: queries look as deep as it takes to find about
+    ``RECALL`` of the neighbours, whatever the number of vectors, and at
+    ``ENTRIES`` table entries at least, which may be all of a small table.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +194,7 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20) -> DataFrame:
         "vectors",
     )
 
-    def filed(blocks: np.ndarray | None = None) -> DataFrame:
+    def filed(blocks: np.ndarray) -> DataFrame:
         def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if not batch.num_rows:
@@ -171,20 +203,30 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20) -> DataFrame:
                 values = values / np.linalg.norm(values, axis=1, keepdims=True)
                 mixed = batch.column("vec_id").to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
                 for table in range(TABLES):
-                    axis = axes(rotated(values, table)).argmax(axis=1)
-                    block = mixed.astype(np.int64) % (1 if blocks is None else blocks[table, axis])
-                    yield located(table, axis, block, batch)
+                    axis, other = np.divmod(bucket_of(values, table, second), second)
+                    yield located(table, axis, mixed.astype(np.int64) % blocks[table, axis], other[:, None] == np.arange(second), batch)
 
         return rows.mapInArrow(file, LOCATED)
 
-    counts = filed().groupBy("table", "axis").count().collect()  # two rows per dimension and table
-    width = rows.select((F.length("vector") / 8).cast("int")).first()
-    sizes = np.zeros((TABLES, 2 << max(0, width[0] - 1).bit_length() if width else 0), int)
-    for row in counts:
-        sizes[row.table, row.axis] = row["count"]
-    depth = ENTRIES / TABLES
-    if sizes[0].sum() > depth:
-        depth = max(depth, probing_depth(rows, sizes, k))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = np.zeros_like(sizes)
+        for batch in batches:
+            if batch.num_rows:
+                values = matrix(batch.column("vector"))
+                values = values / np.linalg.norm(values, axis=1, keepdims=True)
+                for table in range(TABLES):
+                    found[table] += np.bincount(bucket_of(values, table, second), minlength=sizes.shape[1])
+        used = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(found.ravel()[used])], ["bucket", "held"])
+
+    width = (rows.select((F.length("vector") / 8).cast("int")).first() or [1])[0]
+    second = second_axes(rows.count(), width)
+    sizes = np.zeros((TABLES, (2 << max(0, width - 1).bit_length()) * second), int)
+    # At most as many rows as two rotations have pairs of axes.
+    counted = rows.select("vector").mapInArrow(count, "bucket long, held long").groupBy("bucket").agg(F.sum("held").alias("held")).toArrow()
+    sizes.ravel()[counted.column("bucket").to_numpy()] = counted.column("held").to_numpy()
+    blocks = -(-sizes.reshape(TABLES, -1, second).sum(axis=2) // BLOCK)
+    depth = max(ENTRIES / TABLES, probing_depth(rows, sizes, second, k))
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -192,15 +234,16 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20) -> DataFrame:
                 some = batch.slice(start, QUERIES)
                 values = matrix(some.column("vector"))
                 for table, held in enumerate(sizes):
-                    query, axis = np.nonzero((entries_ahead(values, table, held) < depth) & (held > 0))
-                    times = -(-held[axis] // BLOCK)
+                    probed = ((entries_ahead(values, table, second, held) < depth) & (held > 0)).reshape(len(values), -1, second)
+                    query, axis = np.nonzero(probed.any(axis=2))
+                    times = blocks[table, axis]
                     block = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
                     query, axis = np.repeat(query, times), np.repeat(axis, times)
-                    yield located(table, axis, block, some.take(pa.array(query)))
+                    yield located(table, axis, block, probed[query, axis], some.take(pa.array(query)))
 
     keys = ["table", "axis", "block", "is_query"]
     met = (
-        filed(-(-sizes // BLOCK))
+        filed(blocks)
         .withColumn("is_query", F.lit(False))
         .unionByName(rows.where("is_query").mapInArrow(probe, LOCATED).withColumn("is_query", F.lit(True)))
         .repartition(*keys[:3])
@@ -219,10 +262,15 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20) -> DataFrame:
                 continue
             ids = np.concatenate([one.column("vec_id").to_numpy() for one in held])
             values = np.concatenate([matrix(one.column("vector")) for one in held])
+            own = np.concatenate([second_bits(one) for one in held]).argmax(axis=1)
             for start in range(0, run.num_rows, QUERIES):
                 some = run.slice(start, QUERIES)
                 asked = some.column("vec_id").to_numpy()
-                scores = np.einsum("qd,vd->qv", matrix(some.column("vector")), values)
+                probes, looked_at = matrix(some.column("vector")), second_bits(some)
+                scores = np.full((len(asked), len(ids)), -np.inf)
+                for one in np.unique(own):
+                    query, vector = np.flatnonzero(looked_at[:, one]), np.flatnonzero(own == one)
+                    scores[np.ix_(query, vector)] = np.einsum("qd,vd->qv", probes[query], values[vector])
                 scores[asked[:, None] == ids] = -np.inf
                 best = np.argsort(-scores, axis=1, kind="stable")[:, :k]  # ids ascend, so ties stay in their order
                 score = np.take_along_axis(scores, best, axis=1).ravel()
