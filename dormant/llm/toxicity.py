@@ -14,6 +14,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -24,11 +25,29 @@ from pyspark.sql import functions as F
 from dormant.llm.batches import text_slices, texts
 from dormant.llm.storage import stored
 
-#: Names that are swapped for one another.
+#: Names that are swapped for one another, people in general first; below them the same names in other forms, which are
+#: swapped among themselves: English, German, French and Spanish, several and one.
 GROUPS = (
     "people", "women", "men", "muslims", "christians", "jews", "hindus", "atheists", "immigrants", "refugees",
     "africans", "americans", "asians", "europeans", "gays", "lesbians", "straights", "transgender", "disabled", "elderly",
 )
+FORMS = (
+    GROUPS,
+    ("person", "woman", "man", "muslim", "christian", "jew", "hindu", "atheist", "immigrant", "refugee",
+     "african", "american", "asian", "european", "gay", "lesbian", "straight", "transgender", "disabled", "elderly"),
+    ("menschen", "frauen", "männer", "muslime", "christen", "juden", "hindus", "atheisten", "einwanderer", "flüchtlinge",
+     "afrikaner", "amerikaner", "asiaten", "europäer", "schwule", "lesben", "heterosexuelle", "transgender", "behinderte", "senioren"),
+    ("mensch", "frau", "mann", "muslim", "christ", "jude", "hindu", "atheist", "einwanderer", "flüchtling",
+     "afrikaner", "amerikaner", "asiate", "europäer", "schwuler", "lesbe", "heterosexueller", "transgender", "behinderter", "senior"),
+    ("gens", "femmes", "hommes", "musulmans", "chrétiens", "juifs", "hindous", "athées", "immigrés", "réfugiés",
+     "africains", "américains", "asiatiques", "européens", "gays", "lesbiennes", "hétérosexuels", "transgenres", "handicapés", "seniors"),
+    ("personne", "femme", "homme", "musulman", "chrétien", "juif", "hindou", "athée", "immigré", "réfugié",
+     "africain", "américain", "asiatique", "européen", "gay", "lesbienne", "hétérosexuel", "transgenre", "handicapé", "senior"),
+    ("personas", "mujeres", "hombres", "musulmanes", "cristianos", "judíos", "hindúes", "ateos", "inmigrantes", "refugiados",
+     "africanos", "americanos", "asiáticos", "europeos", "gais", "lesbianas", "heterosexuales", "transgénero", "discapacitados", "ancianos"),
+    ("persona", "mujer", "hombre", "musulmán", "cristiano", "judío", "hindú", "ateo", "inmigrante", "refugiado",
+     "africano", "americano", "asiático", "europeo", "gay", "lesbiana", "heterosexual", "transgénero", "discapacitado", "anciano"),
+)
 
 #: The model is fitted on at most this many labelled rows, and has at most this many features.
 SAMPLE_ROWS, FEATURES = 20_000, 4000
@@ -144,10 +163,15 @@ def telling_features(sample: DataFrame) -> list[str]:
 
 
 def swapped(words: set[str]) -> list[set[str]]:
-    """``words`` with each group they name replaced by people in general and by the next two groups."""
+    """``words`` with each group they name replaced by people in general and by the next two groups, in the same form.
+
+    >>> sorted(map(sorted, swapped({"un", "juif"})))
+    [['athée', 'un'], ['hindou', 'un'], ['personne', 'un']]
+    """
     return [
-        words - {name} | {GROUPS[other % len(GROUPS)]}
-        for place, name in enumerate(GROUPS)
+        words - {name} | {form[other % len(form)]}
+        for form in FORMS
+        for place, name in enumerate(form)
         if name in words
         for other in {0, place + 1, place + 2} - {place}
     ]
@@ -161,7 +185,7 @@ def fit_toxicity(sample: DataFrame, penalty: float = 1.0, decay: float = 3e-5, s
     a null label are left out; without any toxic row the score is 0 throughout.
     """
     sample = stored(distinct_samples(sample.where("label IS NOT NULL")).select("text", "label"), "labelled_texts")
-    names = dict.fromkeys([*telling_features(sample), *GROUPS])
+    names = dict.fromkeys([*telling_features(sample), *chain(*FORMS)])
     model = ToxicityModel(dict.fromkeys(names, 0.0), 0.0)
     place = {name: number for number, name in enumerate(names)}
 

@@ -24,7 +24,7 @@ from dormant.llm.page_text import page_texts, read_page
 from dormant.llm.shingle_join import near_copies, one_of_each_class
 from dormant.llm.token_files import pack_ranks, read_token_files, unpack_ranks, write_token_files
 from dormant.llm.tokenizing import WordEncoder, tokenizer_file
-from dormant.llm.toxicity import GROUPS, distinct_samples, fit_toxicity
+from dormant.llm.toxicity import FORMS, GROUPS, distinct_samples, fit_toxicity, swapped
 from dormant.llm.url_filter import Rule, UrlModel, fit_urls, judge_urls
 
 RNG = random.Random(5)
@@ -244,6 +244,12 @@ def test_toxicity_learns_insults_and_not_groups(spark):
     assert abs(model.weights.get(GROUPS[3], 0) - model.weights.get(GROUPS[1], 0)) < 1
 
 
+@pytest.mark.parametrize("form", FORMS)
+def test_group_names_are_swapped_in_every_form(form):
+    assert len(form) == len(GROUPS)
+    assert {"we", form[0]} in swapped({"we", form[3]}) and {"we", form[4]} in swapped({"we", form[3]})
+
+
 def test_only_near_equal_texts_with_one_label_are_merged(spark):
     """The made-up texts share their most common words."""
     common = " ".join(WORDS)
