@@ -2,9 +2,11 @@
 
 Texts are hashed to 64 bits. A directory over the leading bits points to
 buckets; while a bucket is overfull, the directory doubles and the bucket is
-split by the next bit. Each owner task gets a range of buckets, chains the
-rows whose hashes collide and compares their bytes, so texts count as copies
-only if they are identical.
+split by the next bit. The rows are written to the shared folder by bucket.
+There each owner task reads the files of its buckets, which are ranges of
+hashes, chains the rows whose hashes collide and compares their bytes, so texts
+count as copies only if they are identical. A lost owner task reads its files
+again; nothing is shuffled a second time.
 
 A bucket filled by a single hash can't be split by more bits. Its rows are
 combined before the shuffle instead, so a text that makes up a third of the
@@ -18,12 +20,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dormant.llm.storage import stored
+from dormant.llm.storage import new_folder, stored
 from dormant.session import unique_name
 
 #: Rows a bucket holds before it is split, and the bits a directory may use. With more rows than
 #: 2 ** (BITS - 1) such buckets hold, each bucket holds more, and the directory stays as large.
-BUCKET_ROWS, BITS = 4096, 16
+BUCKET_ROWS, BITS = 1024, 16
+#: Bytes of text that an owner task reads, and the most owner tasks that a bucketed table can have.
+OWNER_BYTES, MOST_OWNERS = 32 << 20, 100_000
 
 
 def directory(counts: dict[int, int], capacity: int) -> list[int]:
@@ -52,7 +56,7 @@ def directory(counts: dict[int, int], capacity: int) -> list[int]:
 
 @dataclass(frozen=True)
 class HashIndex:
-    """The rows of a table, split into those in ordinary buckets and those under overfull single hashes."""
+    """The rows of a table: those in the files of ordinary buckets, and those under overfull single hashes."""
 
     spread: DataFrame
     hot: DataFrame
@@ -72,19 +76,35 @@ def _leading_bits(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 64 - BITS).cast("int")
 
 
+def bucket_files(rows: DataFrame, bucket: str, owners: int) -> DataFrame:
+    """Write ``rows`` to the shared folder, each bucket in the files of one of ``owners`` tasks.
+
+    Spark reads such files without a shuffle only by way of its catalog. The
+    entry goes as soon as the table is read; the files stay.
+    """
+    spark, name = rows.sparkSession, unique_name("hash_index")
+    files = rows.repartition(owners, bucket).write.bucketBy(owners, bucket).option("compression", "zstd")
+    files.format("parquet").option("path", new_folder(spark, "hash_index")).saveAsTable(name)
+    index = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return index
+
+
 def hash_index(docs: DataFrame) -> HashIndex:
-    """Hash the texts of ``docs`` and give each bucket's rows to its owner task."""
+    """Hash the texts of ``docs`` and write the index to the shared folder."""
     hashed, bucket = unique_name("hash"), unique_name("bucket")
     rows = docs.withColumn(hashed, F.xxhash64(_text()))
     capacity = max(BUCKET_ROWS, docs.count() >> BITS - 1)
-    by_hash = rows.groupBy(F.col(hashed).alias("hash")).count()
+    by_hash = rows.groupBy(F.col(hashed).alias("hash")).agg(
+        F.count(F.lit(1)).alias("count"), F.sum(F.octet_length(_text()).cast("long")).alias("bytes")
+    )
     # At most 2 ** BITS rows of leading bits and as many overfull hashes.
     found = (
         by_hash.groupBy(
             _leading_bits(F.col("hash")).alias("prefix"),
             F.when(F.col("count") > capacity, F.col("hash")).alias("overfull"),
         )
-        .agg(F.sum("count").alias("rows"))
+        .agg(F.sum("count").alias("rows"), F.sum("bytes").alias("bytes"))
         .collect()
     )
     entries = directory({row.prefix: row.rows for row in found if row.overfull is None}, capacity)
@@ -92,7 +112,8 @@ def hash_index(docs: DataFrame) -> HashIndex:
     of_entry = F.split(F.lit(",".join(map(str, entries))), ",").cast("array<int>")
     entry = F.shiftright(_leading_bits(F.col(hashed)), BITS - depth)
     is_hot = F.col(hashed).isin([row.overfull for row in found if row.overfull is not None])
-    spread = rows.where(~is_hot).withColumn(bucket, F.get(of_entry, entry)).repartitionByRange(bucket)
+    owners = 1 + sum(row.bytes for row in found if row.overfull is None) // OWNER_BYTES
+    spread = bucket_files(rows.where(~is_hot).withColumn(bucket, F.get(of_entry, entry)), bucket, min(owners, MOST_OWNERS))
     return HashIndex(spread, rows.where(is_hot), hashed, bucket)
 
 
