@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dormant.llm.hot_keys import join_keys
 from dormant.llm.storage import stored
 
 
@@ -14,8 +15,9 @@ def components(edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``a`` and ``b``; loops and repeated edges don't
     matter. Large-star and small-star steps (Kiveris et al., 2014) hang each
     node under smaller neighbours until every tree is a star. Each round is
-    written to the shared folder, and minima are combined before the shuffle,
-    so a node with very many edges is no burden for one task.
+    written to the shared folder. Minima are combined before the shuffle, and
+    the edges of a node with very many of them get its minimum where they are,
+    so they never meet in one task.
     """
     stars = stored(
         edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "edges"
@@ -27,10 +29,10 @@ def components(edges: DataFrame) -> DataFrame:
             return stars.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
-        before = after
+        before, ends = after, 2 * after[0]
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"), F.count("b").alias("n"))
+        large = join_keys(both.where("b > a"), lowest, ["a"], ends).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        lowest = large.groupBy("a").agg(F.min("b").alias("low"), F.count("b").alias("n"))
+        small = join_keys(large, lowest, ["a"], ends).where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         stars = stored(small.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct(), "stars")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from dormant.llm.batches import key_groups, text_slices, texts
 from dormant.llm.components import components
+from dormant.llm.hot_keys import join_keys
 from dormant.llm.storage import stored
 
 WORDS, THRESHOLD = 5, 0.8
@@ -204,7 +205,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
     )
     values = classes.select("head", F.posexplode("bands").alias("band", "value"))
     shared = values.groupBy("band", "value").agg(F.min("head").alias("b"), F.count("head").alias("n")).where("n > 1")
-    groups = components(values.join(shared, ["band", "value"]).select(F.col("head").alias("a"), "b"))
+    sharing = join_keys(values, shared, ["band", "value"], BANDS * classes.count())
+    groups = components(sharing.select(F.col("head").alias("a"), "b"))
     blocks = groups.groupBy("component").agg(F.ceil(F.count("node") / BLOCK).cast("int").alias("blocks"))
     members = (
         groups.join(blocks, "component")
@@ -231,7 +233,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     )
     linked = components(links.select(F.col("doc_id").alias("a"), F.col("linked_to").alias("b")))
     counted = links.groupBy(F.col("doc_id").alias("head")).agg(F.sum("links").alias("links"))
-    found = (
+    found = stored(
         classes.select("words", "head", "copies")
         .join(counted, "head", "left")
         .join(linked.withColumnRenamed("node", "head"), "head", "left")
@@ -239,10 +241,12 @@ def near_copies(docs: DataFrame) -> DataFrame:
             "words",
             F.coalesce("component", "head").alias("class_id"),
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
+            F.col("copies").alias("n"),
+        ),
+        "classes",
     )
     alone = signed.where("words IS NULL").select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
-    return signed.join(found, "words").select("doc_id", "class_id", "n_links").unionByName(alone)
+    return join_keys(signed, found, ["words"], signed.count()).select("doc_id", "class_id", "n_links").unionByName(alone)
 
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:

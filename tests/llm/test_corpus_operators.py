@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from dormant.llm import class_model, exact_dedup, nearest as nearest_module, shingle_join
+from dormant.llm import class_model, exact_dedup, hot_keys, nearest as nearest_module, shingle_join
 from dormant.llm.byte_pairs import encode_and_decode
 from dormant.llm.class_model import exchange, score_texts
 from dormant.llm.components import components
@@ -398,3 +398,22 @@ def test_every_domain_keeps_its_labels(spark):
     new = spark.createDataFrame([(n, f"http://{name}/e") for n, name in enumerate(bad)], "page_id long, url string")
     assert len(bad) > 1200
     assert {row.host: row.verdict == "block" for row in judge_urls(new, [], model).collect()} == bad
+
+
+@pytest.mark.parametrize("share", [1000, 3])
+def test_hot_keys_join_like_others(spark, monkeypatch, share):
+    monkeypatch.setattr(hot_keys, "SHARE", share)  # 3: one key is hot, the others are shuffled
+    rows = spark.createDataFrame([(0 if number % 2 else number, number) for number in range(40)], "key long, place long")
+    per_key = rows.where("key != 4").groupBy("key").agg(F.count("place").alias("n"), F.max("place").alias("last"))
+    found = sorted(map(tuple, hot_keys.join_keys(rows, per_key, ["key"], 40).collect()))
+    assert found == sorted((0, n, 39) if n % 2 or not n else (n, n, n) for n in range(40) if n != 4)
+
+
+def test_owner_tasks_read_their_buckets_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BUCKET_ROWS", 4)
+    monkeypatch.setattr(exact_dedup, "OWNER_BYTES", 200)
+    index = exact_dedup.hash_index(spark.createDataFrame([(n, f"text {n % 70}") for n in range(140)], "doc_id long, text string"))
+    numbered = index.spread.withColumn("place", F.row_number().over(index.chain()))
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Bucketed: true" in plan
+    assert numbered.where("place = 1").count() == 70 and not [t for t in spark.catalog.listTables() if t.name.startswith("hash_index")]
