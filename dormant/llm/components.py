@@ -30,9 +30,11 @@ def components(edges: DataFrame) -> DataFrame:
                 stars.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
             )
         before, ends = after, 2 * after[0]
+        # Each step reads tables, so no plan holds another step's joins.
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"), F.count("b").alias("n"))
-        large = join_keys(both.where("b > a"), lowest, ["a"], ends).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("low"), F.count("b").alias("n"))
+        lowest = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"), F.count("b").alias("n")), "lowest")
+        large = join_keys(both.where("b > a"), lowest, ["a"], ends).select(F.col("b").alias("a"), F.col("low").alias("b"))
+        large = stored(large, "large_stars")
+        lowest = stored(large.groupBy("a").agg(F.min("b").alias("low"), F.count("b").alias("n")), "lowest")
         small = join_keys(large, lowest, ["a"], ends).where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         stars = stored(small.unionByName(lowest.select("a", F.col("low").alias("b"))).distinct(), "stars")

@@ -204,7 +204,9 @@ def near_copies(docs: DataFrame) -> DataFrame:
         "word_classes",
     )
     values = classes.select("head", F.posexplode("bands").alias("band", "value"))
-    shared = values.groupBy("band", "value").agg(F.min("head").alias("b"), F.count("head").alias("n")).where("n > 1")
+    shared = stored(
+        values.groupBy("band", "value").agg(F.min("head").alias("b"), F.count("head").alias("n")).where("n > 1"), "shared_bands"
+    )
     sharing = join_keys(values, shared, ["band", "value"], BANDS * classes.count())
     groups = components(sharing.select(F.col("head").alias("a"), "b"))
     blocks = groups.groupBy("component").agg(F.ceil(F.count("node") / BLOCK).cast("int").alias("blocks"))
