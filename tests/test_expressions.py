@@ -112,3 +112,9 @@ def test_no_python_udf_in_expressions(spark):
     plan = df.select(normalize_member_id("x"), parse_yes_no("x"), second_dot_field("x"), is_alert("x"))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert F is not None
+
+
+def test_canonical_ids_skip_the_patterns(spark):
+    ids = spark.range(1).select(F.col("id").cast("string").alias("x"))
+    plan = ids.select(normalize_member_id("x"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("bigint") < plan.index("regexp_replace")

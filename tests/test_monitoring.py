@@ -6,7 +6,9 @@ from math import log
 
 import pytest
 
+from dormant import jobs
 from dormant.operators.monitoring import priority_stability, score_drift
+from dormant.operators.scoring import DEFAULT_SPEC, ScoreModel
 
 
 def test_drift_is_zero_for_equal_distributions_and_counts_every_bin(spark):
@@ -32,3 +34,12 @@ def test_priority_stability_accounts_for_every_member(spark):
     priorities = spark.createDataFrame([("a", 1), ("b", 3), ("f", 2), ("new", 1)], "member_id string, priority int")
     rows = sorted(map(tuple, priority_stability(earlier, scores, priorities).collect()))
     assert rows == [(1, 5, 1, 1, 2, 1, 0.2), (2, 1, 1, 0, 0, 0, 1.0)]
+
+
+def test_drift_takes_the_training_batch_from_the_version(monkeypatch):
+    built = []
+    monkeypatch.setattr(jobs, "_training", lambda spark, source_dir, day: ("scores", f"trained {day}", ScoreModel("v", DEFAULT_SPEC)))
+    monkeypatch.setattr(jobs, "cached_features", lambda spark, source_dir, day: built.append(day) or day)
+    monkeypatch.setattr("dormant.operators.monitoring.score_drift", lambda training, months, variables: (training, months))
+    assert jobs.score_drift(None, "") == (f"trained {jobs.MONITORED_DAY}", list(jobs.MONITORED_RUNS))
+    assert sorted(built) == sorted(jobs.MONITORED_RUNS)
