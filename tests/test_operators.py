@@ -153,6 +153,13 @@ def _scores(spark, period, members):
     )
 
 
+def test_seen_members_are_not_broadcast(spark):
+    rows = spark.createDataFrame([("202608", "1"), ("202609", "2")], "period string, member_id string")
+    fresh = new_members(rows, rows, "202609")
+    assert "Broadcast" not in fresh._jdf.queryExecution().executedPlan().toString()
+    assert [r.member_id for r in fresh.collect()] == ["2"]
+
+
 def test_ledger_new_members_and_upsert(spark):
     root = tempfile.mkdtemp(prefix="ledger-")
     for period, member in (("202608", "1"), ("202609", "2"), ("202610", "3")):
