@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
-from dormant.functions.ids import normalize_member_id
+from dormant.functions.ids import normalize_member_id, with_normalized_id
 from dormant.functions.maths import dimension_mean, round_half_even
 from dormant.functions.text import is_alert, parse_yes_no, second_dot_field
 from dormant.operators.features import benefit_to_income_expr, near_maturity_expr, paid_ratio_expr
@@ -118,3 +120,11 @@ def test_canonical_ids_skip_the_patterns(spark):
     ids = spark.range(1).select(F.col("id").cast("string").alias("x"))
     plan = ids.select(normalize_member_id("x"))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("bigint") < plan.index("regexp_replace")
+
+
+def test_id_rule_keeps_row_code_small(spark):
+    """The JVM never optimises a method of more than 8,000 bytes."""
+    ids = spark.range(3).select(F.col("id").cast("string").alias("member_id"))
+    plan = with_normalized_id(ids).where(F.col("member_id").isNotNull())._jdf.queryExecution().executedPlan()
+    code = spark.sparkContext._jvm.org.apache.spark.sql.execution.debug.package.codegenString(plan)
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
