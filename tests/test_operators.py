@@ -19,7 +19,7 @@ from dormant.operators.snapshots import UnresolvedMonthError, first_row_per_memb
 from dormant.plans.outreach import ranked
 from dormant.sources.model_store import MissingVersionError, VersionExistsError, load_model, save_model
 from dormant.sources.stage import MissingPeriodError, read_period, write_period
-from dormant.sources.tables import SCHEMAS, Sources, read_files
+from dormant.sources.tables import SCHEMAS, Sources, load_sources, read_files
 
 
 def _ts(y, m, d=5):
@@ -254,3 +254,9 @@ def test_ranked_positions_have_no_gaps(spark):
     assert [r.position for r in out] == list(range(1, 51))
     keys = [(r.priority if r.priority is not None else 99, -r.priority_index, r.member_id) for r in out]
     assert keys == sorted(keys)
+
+
+def test_extracts_never_gather_members_on_the_driver(spark, sf0001):
+    ex = Extracts(PeriodContext(load_sources(spark, sf0001), "2026-09-15"))
+    plans = {name: df._jdf.queryExecution().executedPlan().toString() for name, df in ex.named().items()}
+    assert [name for name, plan in plans.items() if "BroadcastExchange" in plan] == []
