@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from dormant.functions.dates import Month
 from dormant.operators.context import PeriodContext
 from dormant.operators.extracts import Extracts
-from dormant.operators.features import months_since_upgrade, reactivation_count, months_since_reactivation, trailing_billing
+from dormant.operators.features import FEATURE_SCHEMA, months_since_upgrade, reactivation_count, months_since_reactivation, trailing_billing
 from dormant.operators.ledger import RUN_SCORE_SCHEMA, new_members, read_ledger, upsert_ledger
-from dormant.operators.profiling import score_histogram, segment_profile
+from dormant.operators.profiling import score_histogram, scores_with_features, segment_profile
 from dormant.operators.snapshots import UnresolvedMonthError, first_row_per_member, resolve_partition
-from dormant.plans.outreach import ranked
+from dormant.plans.outreach import high_segment_features, ranked
 from dormant.sources.model_store import MissingVersionError, VersionExistsError, load_model, save_model
 from dormant.sources.stage import MissingPeriodError, read_period, write_period
 from dormant.sources.tables import SCHEMAS, Sources, load_sources, read_files
@@ -260,3 +260,11 @@ def test_extracts_never_gather_members_on_the_driver(spark, sf0001):
     ex = Extracts(PeriodContext(load_sources(spark, sf0001), "2026-09-15"))
     plans = {name: df._jdf.queryExecution().executedPlan().toString() for name, df in ex.named().items()}
     assert [name for name, plan in plans.items() if "BroadcastExchange" in plan] == []
+
+
+def test_scores_meet_features_without_a_broadcast(spark):
+    features = spark.createDataFrame([], FEATURE_SCHEMA)
+    scores = spark.createDataFrame([], RUN_SCORE_SCHEMA)
+    for joined in (scores_with_features(scores, features), high_segment_features(scores, features)):
+        assert "Broadcast" not in joined._jdf.queryExecution().sparkPlan().toString()
+        assert "SortMergeJoin" in joined._jdf.queryExecution().sparkPlan().toString()
